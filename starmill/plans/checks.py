@@ -14,13 +14,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmill.functions import date_to_int, map_aliases, map_codes, normalize_key
 from starmill.operators import quality as q
 from starmill.operators.cleanse import repaired_amount_and_price
-from starmill.plans.gold import Star
+from starmill.plans.gold import Star, with_star
 from starmill.plans.silver import COUNTRY_ALIASES, ERP_GENDER_CODES, UNKNOWN
+from starmill.sources.schemas import QUALITY_REPORT_SCHEMA
 
 LAYERS = ("bronze", "silver")
 # Plausibility bounds of the checks.
@@ -215,7 +215,6 @@ def dq_orphan_facts(star: Star) -> DataFrame:
     return q.orphan_rows(star.sales, ["product_key", "customer_key"])
 
 
-REPORT_SCHEMA = StructType.fromDDL("check_name string, layer string, finding_rows bigint, passed boolean")
 
 
 def all_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], star: Star, as_of: dt.date) -> dict[str, DataFrame]:
@@ -259,4 +258,150 @@ def quality_report(spark: SparkSession, checks: dict[str, DataFrame], findings_d
         for layer in (LAYERS if layered else ("all",)):
             n = int(counts[layer])
             rows.append((name, layer, n, n == 0))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB, over the raw tables; silver tables are the star's
+# s_* expressions) -------------------------------------------------------------
+
+_SILVER_SQL_NAMES = {
+    "crm_cust_info": "s_cust",
+    "crm_prd_info": "s_prd",
+    "crm_sales_details": "s_sales",
+    "erp_cust_az12": "s_demo",
+    "erp_loc_a101": "s_loc",
+    "erp_px_cat_g1v2": "s_cat",
+}
+
+
+def _source(layer: str, table: str) -> str:
+    return table if layer == "bronze" else _SILVER_SQL_NAMES[table]
+
+
+def _union_sql(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+DQ_BAD_KEYS_SQL = with_star(
+    _union_sql(
+        f"SELECT '{layer}' AS layer, '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM {_source(layer, t)} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+        for layer in LAYERS
+        for t, k in (("crm_cust_info", "cst_id"), ("crm_prd_info", "prd_id"))
+    )
+)
+DQ_UNTRIMMED_VALUES_SQL = with_star(
+    _union_sql(
+        f"SELECT DISTINCT '{layer}' AS layer, '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value "
+        f"FROM {_source(layer, t)} WHERE {c} LIKE ' %' OR {c} LIKE '% '"
+        for layer in LAYERS
+        for t, cols in UNTRIMMED_COLUMNS
+        for c in cols
+    )
+)
+DQ_VALUE_DOMAINS_SQL = with_star(
+    _union_sql(
+        f"SELECT '{layer}' AS layer, '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+        f"CAST(count(*) AS BIGINT) AS row_count FROM {_source(layer, t)} GROUP BY {c}"
+        for layer in LAYERS
+        for t, cols in CODED_COLUMNS
+        for c in cols
+    )
+)
+DQ_BAD_COSTS_SQL = with_star(
+    _union_sql(
+        f"SELECT '{layer}' AS layer, CAST(prd_id AS BIGINT) AS prd_id, prd_key, prd_cost FROM {_source(layer, 'crm_prd_info')} "
+        "WHERE prd_cost IS NULL OR prd_cost < 0"
+        for layer in LAYERS
+    )
+)
+DQ_INVERTED_INTERVALS_SQL = with_star(
+    _union_sql(
+        f"SELECT '{layer}' AS layer, CAST(prd_id AS BIGINT) AS prd_id, prd_key, CAST(prd_start_dt AS DATE) AS prd_start_dt, "
+        f"CAST(prd_end_dt AS DATE) AS prd_end_dt FROM {_source(layer, 'crm_prd_info')} WHERE prd_end_dt < prd_start_dt"
+        for layer in LAYERS
+    )
+)
+DQ_INVALID_INT_DATES_SQL = _union_sql(
+    f"SELECT '{c}' AS column_name, sls_ord_num, CAST(nullif({c}, 0) AS INTEGER) AS raw_value FROM crm_sales_details "
+    f"WHERE {c} IS NOT NULL AND ({c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 OR {c} > {LATEST_INT_DATE} "
+    f"OR {c} < {EARLIEST_INT_DATE} OR try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NULL)"
+    for c in SALES_DATE_COLUMNS
+)
+DQ_DATES_OUT_OF_RANGE_SQL = with_star(
+    _union_sql(
+        f"SELECT '{c}' AS column_name, sls_ord_num, {c} AS value FROM s_sales "
+        f"WHERE {c} < DATE '{EARLIEST_SALES_DATE.isoformat()}' OR {c} > DATE '{LATEST_SALES_DATE.isoformat()}'"
+        for c in SALES_DATE_COLUMNS
+    )
+)
+
+
+def _date_int_sql(c: str) -> str:
+    return f"CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER)"
+
+
+DQ_DATES_OUT_OF_ORDER_SQL = with_star(
+    _union_sql(
+        [
+            "SELECT 'bronze' AS layer, sls_ord_num, sls_prd_key, sls_order_dt AS order_dt, sls_ship_dt AS ship_dt, sls_due_dt AS due_dt "
+            "FROM crm_sales_details WHERE coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls_due_dt, false)",
+            f"SELECT 'silver' AS layer, sls_ord_num, sls_prd_key, {_date_int_sql('sls_order_dt')} AS order_dt, "
+            f"{_date_int_sql('sls_ship_dt')} AS ship_dt, {_date_int_sql('sls_due_dt')} AS due_dt "
+            "FROM s_sales WHERE coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls_due_dt, false)",
+        ]
+    )
+)
+
+
+def _safe_int_sql(expr: str) -> str:
+    return f"CASE WHEN ({expr}) BETWEEN -2147483648 AND 2147483647 THEN CAST(({expr}) AS INTEGER) END"
+
+
+_EXPECTED_SQL = "CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))"
+DQ_INCONSISTENT_AMOUNTS_SQL = with_star(
+    _union_sql(
+        f"""SELECT '{layer}' AS layer, sls_sales, sls_quantity, sls_price,
+          CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR CAST(sls_sales AS BIGINT) <> {_EXPECTED_SQL}
+            THEN {_safe_int_sql(_EXPECTED_SQL)} ELSE sls_sales END AS new_sales,
+          CASE WHEN sls_price IS NULL OR sls_price <= 0
+            THEN {_safe_int_sql('CAST(sls_sales AS BIGINT) // nullif(CAST(sls_quantity AS BIGINT), 0)')} ELSE sls_price END AS new_price
+        FROM (SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM {_source(layer, 'crm_sales_details')}
+              WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0
+                OR sls_price <= 0 OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)) t"""
+        for layer in LAYERS
+    )
+)
+DQ_IMPLAUSIBLE_BIRTHDATES_SQL = with_star(
+    _union_sql(
+        f"SELECT DISTINCT '{layer}' AS layer, bdate FROM {_source(layer, 'erp_cust_az12')} "
+        f"WHERE bdate < DATE '{EARLIEST_BIRTHDATE.isoformat()}' OR bdate > current_date"
+        for layer in LAYERS
+    )
+)
+DQ_MAPPING_PREVIEW_SQL = """SELECT 'gen' AS source_column, gen AS raw_value,
+  CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female' WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male'
+    ELSE 'n/a' END AS clean_value
+FROM (SELECT DISTINCT gen FROM erp_cust_az12) g
+UNION ALL
+SELECT 'cntry', cntry,
+  CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a' WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
+    WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States' ELSE trim(cntry, ' ') END
+FROM (SELECT DISTINCT cntry FROM erp_loc_a101) c"""
+DQ_KEY_PREVIEW_SQL = "SELECT cid AS raw_cid, replace(upper(cid), '-', '') AS clean_cid FROM erp_loc_a101"
+DQ_MALFORMED_CATEGORY_IDS_SQL = (
+    "SELECT DISTINCT id FROM erp_px_cat_g1v2 WHERE id IS NULL OR id LIKE ' %' OR id LIKE '% ' OR NOT contains(id, '_')"
+)
+DQ_DUPLICATE_DIMENSION_KEYS_SQL = with_star(
+    _union_sql(
+        f"SELECT '{dim}' AS dimension, '{key}' AS key_column, CAST({key} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM {dim} GROUP BY {key} HAVING count(*) > 1"
+        for dim, key in (
+            ("dim_customers", "customer_key"),
+            ("dim_customers", "customer_id"),
+            ("dim_products", "product_key"),
+            ("dim_products", "product_number"),
+        )
+    )
+)
+DQ_ORPHAN_FACTS_SQL = with_star("SELECT * FROM fact_sales WHERE product_key IS NULL OR customer_key IS NULL")

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions import decimal2, full_name, int_div, month_start, months_between_boundaries
 from starmill.operators.ranking import competition_rank, number_groups, top_groups
+from starmill.plans.gold import with_star
+from starmill.sources.extracts import BRONZE_TABLES
+from starmill.sources.schemas import BRONZE_SCHEMAS
 
 # Relative standard deviation of the distinct-count sketches: three
 # standard deviations stay well inside a 5% error bound.
@@ -310,3 +313,149 @@ def approx_monthly_customers(sales: DataFrame, rsd: float = SKETCH_RSD) -> DataF
             F.approx_count_distinct("customer_key", rsd).alias("active_customers"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+def _profile_sql() -> str:
+    parts = []
+    for table in BRONZE_TABLES:
+        for i, f in enumerate(BRONZE_SCHEMAS[table].fields):
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"CAST({i + 1} AS INTEGER) AS ordinal_position, CAST(count(*) AS BIGINT) AS row_count, "
+                f"CAST(count(*) - count({f.name}) AS BIGINT) AS null_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()
+
+_NAME_SQL = "coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '')"
+
+COUNTRIES_SQL = with_star("SELECT DISTINCT country FROM dim_customers")
+CUSTOMER_COUNT_SQL = with_star("SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS total_customers FROM dim_customers")
+CUSTOMERS_BY_GENDER_SQL = with_star(
+    "SELECT gender, CAST(count(customer_id) AS BIGINT) AS total_customers FROM dim_customers GROUP BY gender"
+)
+CUSTOMERS_BY_MARITAL_STATUS_SQL = with_star(
+    "SELECT marital_status, CAST(count(customer_id) AS BIGINT) AS total_customers FROM dim_customers GROUP BY marital_status"
+)
+CUSTOMERS_BY_GENDER_AND_STATUS_SQL = with_star(
+    "SELECT gender, marital_status, CAST(count(customer_id) AS BIGINT) AS total_customers "
+    "FROM dim_customers GROUP BY gender, marital_status"
+)
+PRODUCT_HIERARCHY_SQL = with_star(
+    "SELECT DISTINCT category, subcategory, product_name FROM dim_products "
+    "ORDER BY category NULLS FIRST, subcategory NULLS FIRST, product_name NULLS FIRST"
+)
+ORDER_DATE_RANGE_SQL = with_star(
+    """SELECT first_order_date, last_order_date,
+      CAST((year(last_order_date) - year(first_order_date)) * 12 + month(last_order_date) - month(first_order_date) AS INTEGER) AS range_months
+    FROM (SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date FROM fact_sales) span"""
+)
+CUSTOMER_AGE_RANGE_SQL = with_star(
+    """SELECT oldest_birthdate, CAST(year(current_date) - year(oldest_birthdate) AS INTEGER) AS oldest_age,
+      youngest_birthdate, CAST(year(current_date) - year(youngest_birthdate) AS INTEGER) AS youngest_age
+    FROM (SELECT min(birthdate) AS oldest_birthdate, max(birthdate) AS youngest_birthdate FROM dim_customers) span"""
+)
+TOTAL_SALES_SQL = with_star("SELECT CAST(sum(sales_amount) AS DECIMAL(20,2)) AS total_sales FROM fact_sales")
+TOTAL_QUANTITY_SQL = with_star("SELECT CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact_sales")
+AVERAGE_PRICE_SQL = with_star(
+    "SELECT CAST(sum(price) // nullif(count(price), 0) AS BIGINT) AS average_price FROM fact_sales"
+)
+ORDER_COUNT_SQL = with_star("SELECT CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders FROM fact_sales")
+PRODUCTS_SOLD_SQL = with_star(
+    "SELECT CAST(count(DISTINCT product_key) AS BIGINT) AS total_products, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact_sales"
+)
+ORDERING_CUSTOMERS_SQL = with_star(
+    "SELECT CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers FROM fact_sales"
+)
+KPI_SUMMARY_SQL = with_star(
+    """SELECT 'Total Sales' AS measure_name, CAST(sum(sales_amount) AS DECIMAL(20,2)) AS measure_value FROM fact_sales
+    UNION ALL SELECT 'Total Quantity', CAST(sum(quantity) AS DECIMAL(20,2)) FROM fact_sales
+    UNION ALL SELECT 'Average Price', CAST(sum(price) // nullif(count(price), 0) AS DECIMAL(20,2)) FROM fact_sales
+    UNION ALL SELECT 'Total Orders', CAST(count(DISTINCT order_number) AS DECIMAL(20,2)) FROM fact_sales
+    UNION ALL SELECT 'Total Products', CAST(count(DISTINCT product_key) AS DECIMAL(20,2)) FROM fact_sales
+    UNION ALL SELECT 'Total Customers', CAST(count(DISTINCT customer_key) AS DECIMAL(20,2)) FROM fact_sales"""
+)
+CUSTOMERS_BY_COUNTRY_SQL = with_star(
+    """SELECT CAST(row_number() OVER (ORDER BY total_customers DESC NULLS LAST, country ASC NULLS FIRST) AS BIGINT) AS position,
+      country, total_customers
+    FROM (SELECT country, CAST(count(customer_id) AS BIGINT) AS total_customers FROM dim_customers GROUP BY country) g"""
+)
+PRODUCTS_BY_CATEGORY_SQL = with_star(
+    """SELECT CAST(row_number() OVER (ORDER BY total_products DESC NULLS LAST, category ASC NULLS FIRST) AS BIGINT) AS position,
+      category, total_products
+    FROM (SELECT category, CAST(count(product_key) AS BIGINT) AS total_products FROM dim_products GROUP BY category) g"""
+)
+AVERAGE_COST_BY_CATEGORY_SQL = with_star(
+    """SELECT CAST(row_number() OVER (ORDER BY average_cost DESC NULLS LAST, category ASC NULLS FIRST) AS BIGINT) AS position,
+      category, average_cost
+    FROM (SELECT category, CAST(sum(cost) // nullif(count(cost), 0) AS DECIMAL(20,2)) AS average_cost
+          FROM dim_products WHERE category IS NOT NULL GROUP BY category) g"""
+)
+REVENUE_BY_CATEGORY_SQL = with_star(
+    """SELECT CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS BIGINT) AS revenue_rank, category, total_revenue
+    FROM (SELECT p.category, CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS total_revenue
+          FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category) g"""
+)
+TOP_CUSTOMERS_BY_REVENUE_SQL = with_star(
+    f"""SELECT position, customer_key, customer_name, total_revenue FROM (
+      SELECT CAST(row_number() OVER (ORDER BY r.revenue DESC NULLS LAST, r.customer_key ASC NULLS FIRST) AS BIGINT) AS position,
+        r.customer_key, {_NAME_SQL} AS customer_name, CAST(r.revenue AS DECIMAL(20,2)) AS total_revenue
+      FROM (SELECT customer_key, sum(sales_amount) AS revenue FROM fact_sales GROUP BY customer_key) r
+      LEFT JOIN dim_customers c ON r.customer_key = c.customer_key) t
+    WHERE position <= 10"""
+)
+QUANTITY_BY_COUNTRY_SQL = with_star(
+    """SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC NULLS LAST, country ASC NULLS FIRST) AS BIGINT) AS position,
+      country, total_quantity
+    FROM (SELECT c.country, CAST(sum(f.quantity) AS DECIMAL(20,2)) AS total_quantity
+          FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY c.country) g"""
+)
+REVENUE_BY_COUNTRY_SQL = with_star(
+    """SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, country ASC NULLS FIRST) AS BIGINT) AS position,
+      country, total_revenue
+    FROM (SELECT c.country, CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS total_revenue
+          FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY c.country) g"""
+)
+TOP_CUSTOMERS_BY_ORDERS_SQL = with_star(
+    f"""SELECT position, customer_key, customer_name, total_orders, total_revenue FROM (
+      SELECT CAST(row_number() OVER (ORDER BY r.total_orders DESC NULLS LAST, r.revenue DESC NULLS LAST,
+          r.customer_key ASC NULLS FIRST) AS BIGINT) AS position,
+        r.customer_key, {_NAME_SQL} AS customer_name, r.total_orders, CAST(r.revenue AS DECIMAL(20,2)) AS total_revenue
+      FROM (SELECT customer_key, CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders, sum(sales_amount) AS revenue
+            FROM fact_sales GROUP BY customer_key) r
+      LEFT JOIN dim_customers c ON r.customer_key = c.customer_key) t
+    WHERE position <= 3"""
+)
+
+
+def _ranked_products_sql(direction: str) -> str:
+    return with_star(
+        f"""SELECT position, product_key, product_name, total_revenue FROM (
+          SELECT CAST(row_number() OVER (ORDER BY r.revenue {direction}, r.product_key ASC NULLS FIRST) AS BIGINT) AS position,
+            r.product_key, p.product_name, CAST(r.revenue AS DECIMAL(20,2)) AS total_revenue
+          FROM (SELECT product_key, sum(sales_amount) AS revenue FROM fact_sales GROUP BY product_key) r
+          LEFT JOIN dim_products p ON r.product_key = p.product_key) t
+        WHERE position <= 5"""
+    )
+
+
+TOP_PRODUCTS_SQL = _ranked_products_sql("DESC NULLS LAST")
+BOTTOM_PRODUCTS_SQL = _ranked_products_sql("ASC NULLS FIRST")
+
+
+def _ranked_subcategories_sql(direction: str) -> str:
+    return with_star(
+        f"""SELECT subcategory, CAST(revenue AS DECIMAL(20,2)) AS total_revenue
+        FROM (SELECT p.subcategory, sum(f.sales_amount) AS revenue
+              FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.subcategory) g
+        ORDER BY revenue {direction}, subcategory ASC NULLS FIRST
+        LIMIT 5"""
+    )
+
+
+TOP_SUBCATEGORIES_SQL = _ranked_subcategories_sql("DESC NULLS LAST")
+BOTTOM_SUBCATEGORIES_SQL = _ranked_subcategories_sql("ASC NULLS FIRST")

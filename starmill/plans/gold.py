@@ -208,3 +208,133 @@ def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, fmt
 def forget_stars() -> None:
     """Drop the session cache of built stars (their files stay where written)."""
     _STARS.clear()
+
+
+# Reference SQL --------------------------------------------------------------
+# The same silver cleaning and gold star written as DuckDB SQL over the raw
+# tables (registered under their extract names), with the same total orders
+# behind the surrogate keys and the run date as ``as_of``.  Queries over the
+# star are this list of common table expressions followed by their SELECT.
+
+def _parse_int_date_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} <> 0 AND length(CAST({c} AS VARCHAR)) = 8 "
+        f"THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"
+    )
+
+
+def _safe_int_sql(expr: str) -> str:
+    return f"CASE WHEN ({expr}) BETWEEN -2147483648 AND 2147483647 THEN CAST(({expr}) AS INTEGER) END"
+
+
+STAR_CTES_SQL = f"""
+s_cust AS (
+  SELECT CAST(cst_id AS BIGINT) AS cst_id, cst_key,
+    trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
+    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+    cst_create_date
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
+      cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+    FROM crm_cust_info WHERE cst_id IS NOT NULL) latest
+  WHERE rn = 1
+),
+s_prd_raw AS (
+  SELECT prd_id AS raw_id, prd_key AS raw_key, prd_nm AS raw_nm, prd_cost AS raw_cost, prd_line AS raw_line,
+    CAST(prd_start_dt AS DATE) AS start_d
+  FROM crm_prd_info
+),
+s_prd AS (
+  SELECT CAST(raw_id AS BIGINT) AS prd_id,
+    replace(substring(raw_key, 1, 5), '-', '_') AS cat_id,
+    substring(raw_key, 7) AS prd_key,
+    raw_nm AS prd_nm,
+    coalesce(raw_cost, 0) AS prd_cost,
+    CASE upper(trim(raw_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
+      WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
+    start_d AS prd_start_dt,
+    CAST(lead(start_d) OVER (PARTITION BY raw_key ORDER BY start_d ASC NULLS FIRST, raw_id ASC NULLS FIRST,
+      raw_nm ASC NULLS FIRST, raw_cost ASC NULLS FIRST, raw_line ASC NULLS FIRST) - INTERVAL 1 DAY AS DATE) AS prd_end_dt
+  FROM s_prd_raw
+),
+s_sales AS (
+  SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
+    {_parse_int_date_sql('sls_order_dt')} AS sls_order_dt,
+    {_parse_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
+    {_parse_int_date_sql('sls_due_dt')} AS sls_due_dt,
+    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+      OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+      THEN {_safe_int_sql('CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))')} ELSE sls_sales END AS sls_sales,
+    sls_quantity,
+    CASE WHEN sls_price IS NULL OR sls_price <= 0
+      THEN {_safe_int_sql('CAST(sls_sales AS BIGINT) // nullif(CAST(sls_quantity AS BIGINT), 0)')} ELSE sls_price END AS sls_price
+  FROM crm_sales_details
+),
+s_demo AS (
+  SELECT CASE WHEN contains(upper(cid), 'NAS') THEN substring(cid, 4) ELSE cid END AS cid,
+    CASE WHEN bdate <= current_date THEN bdate END AS bdate,
+    CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
+      WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
+  FROM erp_cust_az12
+),
+s_loc AS (
+  SELECT replace(upper(cid), '-', '') AS cid,
+    CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
+      WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
+      WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
+      ELSE trim(cntry, ' ') END AS cntry
+  FROM erp_loc_a101
+),
+s_cat AS (SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2),
+g_cust_rows AS (
+  SELECT k.cst_id AS customer_id, k.cst_key AS customer_number, k.cst_firstname AS first_name, k.cst_lastname AS last_name,
+    l.cntry AS country, k.cst_marital_status AS marital_status,
+    CASE WHEN k.cst_gndr = 'n/a' THEN a.gen ELSE k.cst_gndr END AS gender,
+    a.bdate AS birthdate, k.cst_create_date AS create_date
+  FROM s_cust k
+  LEFT JOIN s_demo a ON upper(rtrim(k.cst_key, ' ')) = upper(rtrim(a.cid, ' '))
+  LEFT JOIN s_loc l ON upper(rtrim(k.cst_key, ' ')) = upper(rtrim(l.cid, ' '))
+),
+dim_customers AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
+      last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST,
+      create_date NULLS FIRST) AS BIGINT) AS customer_key, *
+  FROM g_cust_rows
+),
+g_prd_rows AS (
+  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+    c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS cost, p.prd_line AS product_line,
+    p.prd_start_dt AS start_date
+  FROM s_prd p LEFT JOIN s_cat c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))
+  WHERE p.prd_end_dt IS NULL
+),
+dim_products AS (
+  SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
+      category_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST,
+      maintenance NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST) AS BIGINT) AS product_key, *
+  FROM g_prd_rows
+),
+fact_sales AS (
+  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
+    s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+    s.sls_price AS price
+  FROM s_sales s
+  LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
+  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
+)"""
+
+
+def with_star(select_sql: str) -> str:
+    """A complete statement: the star's expressions, then ``select_sql``
+    (which may open with its own ``WITH`` list)."""
+    body = select_sql.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {STAR_CTES_SQL},\n{body[4:].lstrip()}"
+    return f"WITH {STAR_CTES_SQL}\n{body}"
+
+
+DIM_CUSTOMERS_SQL = with_star("SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = with_star("SELECT * FROM dim_products")
+FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions import int_div, month_start, months_between_boundaries, percent_label, ratio_hundredths, year_start
+from starmill.plans.gold import with_star
 
 # Customer value segments: relationship length in months and spend thresholds.
 VIP_MIN_LIFESPAN_MONTHS = 12
@@ -190,3 +191,91 @@ def customer_segments(sales: DataFrame) -> DataFrame:
     return per_customer.groupBy(customer_segment(F.col("lifespan"), F.col("spend")).alias("segment")).agg(
         F.count("customer_key").alias("total_customers")
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------
+
+def _ratio_hundredths_sql(numerator: str, denominator: str, scale: int = 100) -> str:
+    """Same exact half-away-from-zero rounding as :func:`ratio_hundredths`."""
+    n = f"(CAST({numerator} AS HUGEINT) * {scale * 100})"
+    d = f"nullif(CAST({denominator} AS HUGEINT), 0)"
+    q = f"((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN sign({n}) * sign({d}) < 0 THEN -{q} ELSE {q} END)"
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2))"
+
+
+_MONTHLY_SQL = """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1"""
+
+MONTHLY_TREND_SQL = with_star(
+    """SELECT strftime(date_trunc('month', order_date), '%Y-%m') AS order_month, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+      CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers, CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+)
+MONTHLY_RUNNING_TOTAL_SQL = with_star(
+    f"""SELECT month_start, total_sales,
+      CAST(sum(total_sales) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+    FROM ({_MONTHLY_SQL}) m"""
+)
+YEARLY_RUNNING_TOTAL_SQL = with_star(
+    """SELECT year_start, total_sales,
+      CAST(sum(total_sales) OVER (PARTITION BY year_start ORDER BY year_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+    FROM (SELECT CAST(date_trunc('year', order_date) AS DATE) AS year_start, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+          FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1) y"""
+)
+MONTH_OVER_MONTH_SQL = with_star(
+    f"""SELECT month_start, total_sales,
+      CASE WHEN prev IS NOT NULL THEN CAST({_ratio_hundredths_sql('total_sales - prev', 'prev')} AS VARCHAR) || ' %' END AS change_label,
+      CASE WHEN prev IS NULL THEN 'No prior data' WHEN total_sales > prev THEN 'Growth'
+        WHEN total_sales < prev THEN 'Decline' ELSE 'Stable' END AS status,
+      running_total
+    FROM (SELECT month_start, total_sales, lag(total_sales) OVER (ORDER BY month_start) AS prev,
+            CAST(sum(total_sales) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+          FROM ({_MONTHLY_SQL}) m) w"""
+)
+PRODUCT_YEARLY_PERFORMANCE_SQL = with_star(
+    """WITH y AS (
+      SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
+      FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+      WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+    ),
+    s AS (
+      SELECT order_year, product_name, current_sales,
+        CAST(sum(current_sales) OVER (PARTITION BY product_name) // nullif(count(current_sales) OVER (PARTITION BY product_name), 0) AS BIGINT) AS avg_sales,
+        lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS previous_sales
+      FROM y
+    )
+    SELECT order_year, product_name, current_sales, avg_sales, current_sales - avg_sales AS diff_avg,
+      CASE WHEN current_sales - avg_sales > 0 THEN 'Above average' WHEN current_sales - avg_sales < 0 THEN 'Below average'
+        ELSE 'No change' END AS avg_status,
+      previous_sales, current_sales - previous_sales AS diff_previous,
+      CASE WHEN current_sales - previous_sales > 0 THEN 'Increased' WHEN current_sales - previous_sales < 0 THEN 'Decreased'
+        ELSE 'No change' END AS previous_status
+    FROM s ORDER BY product_name NULLS FIRST, order_year"""
+)
+CATEGORY_SHARE_SQL = with_star(
+    f"""SELECT category, total_sales, overall_sales,
+      {_ratio_hundredths_sql('total_sales', 'overall_sales')} AS share,
+      CAST({_ratio_hundredths_sql('total_sales', 'overall_sales')} AS VARCHAR) || ' %' AS share_label
+    FROM (SELECT category, total_sales, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales
+          FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+                FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+                WHERE f.order_date IS NOT NULL GROUP BY p.category) g) t
+    ORDER BY total_sales DESC NULLS LAST, category NULLS FIRST"""
+)
+COST_BANDS_SQL = with_star(
+    """SELECT cost_band, CAST(count(*) AS BIGINT) AS total_products
+    FROM (SELECT CASE WHEN cost <= 99 THEN 'Below 100' WHEN cost <= 499 THEN '100-499' WHEN cost <= 1000 THEN '500-1000'
+            ELSE 'Above 1000' END AS cost_band FROM dim_products) b
+    GROUP BY cost_band ORDER BY total_products DESC, cost_band"""
+)
+CUSTOMER_SEGMENTS_SQL = with_star(
+    """SELECT segment, CAST(count(customer_key) AS BIGINT) AS total_customers
+    FROM (SELECT customer_key,
+            CASE WHEN lifespan >= 12 AND spend > 5000 THEN 'VIP' WHEN lifespan >= 12 AND spend <= 5000 THEN 'Regular'
+              ELSE 'New' END AS segment
+          FROM (SELECT customer_key, sum(sales_amount) AS spend,
+                  (year(max(order_date)) - year(min(order_date))) * 12 + month(max(order_date)) - month(min(order_date)) AS lifespan
+                FROM fact_sales GROUP BY customer_key) c) s
+    GROUP BY segment"""
+)

@@ -6,62 +6,189 @@ source systems enforce no key, uniqueness or NOT NULL.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+
+def field(name: str, data_type: DataType) -> StructField:
+    """A nullable column: no source system enforces NOT NULL."""
+    return StructField(name, data_type, True)
+
+
+def _schema(*fields: StructField) -> StructType:
+    return StructType(list(fields))
+
 
 BRONZE_SCHEMAS: dict[str, StructType] = {
-    "crm_cust_info": StructType.fromDDL(
-        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
-        "cst_marital_status string, cst_gndr string, cst_create_date date"
+    "crm_cust_info": _schema(
+        field("cst_id", LongType()),
+        field("cst_key", StringType()),
+        field("cst_firstname", StringType()),
+        field("cst_lastname", StringType()),
+        field("cst_marital_status", StringType()),
+        field("cst_gndr", StringType()),
+        field("cst_create_date", DateType()),
+    ),
+    "crm_prd_info": _schema(
+        field("prd_id", LongType()),
+        field("prd_key", StringType()),
+        field("prd_nm", StringType()),
+        field("prd_cost", IntegerType()),
+        field("prd_line", StringType()),
+        field("prd_start_dt", TimestampNTZType()),
+        field("prd_end_dt", TimestampNTZType()),
+    ),
+    "crm_sales_details": _schema(
+        field("sls_ord_num", StringType()),
+        field("sls_prd_key", StringType()),
+        field("sls_cust_id", LongType()),
+        field("sls_order_dt", IntegerType()),
+        field("sls_ship_dt", IntegerType()),
+        field("sls_due_dt", IntegerType()),
+        field("sls_sales", IntegerType()),
+        field("sls_quantity", IntegerType()),
+        field("sls_price", IntegerType()),
     ),
-    "crm_prd_info": StructType.fromDDL(
-        "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
-        "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz"
+    "erp_cust_az12": _schema(
+        field("cid", StringType()),
+        field("bdate", DateType()),
+        field("gen", StringType()),
     ),
-    "crm_sales_details": StructType.fromDDL(
-        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, "
-        "sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
+    "erp_loc_a101": _schema(
+        field("cid", StringType()),
+        field("cntry", StringType()),
+    ),
+    "erp_px_cat_g1v2": _schema(
+        field("id", StringType()),
+        field("cat", StringType()),
+        field("subcat", StringType()),
+        field("maintenance", StringType()),
     ),
-    "erp_cust_az12": StructType.fromDDL("cid string, bdate date, gen string"),
-    "erp_loc_a101": StructType.fromDDL("cid string, cntry string"),
-    "erp_px_cat_g1v2": StructType.fromDDL("id string, cat string, subcat string, maintenance string"),
 }
 
 SILVER_SCHEMAS: dict[str, StructType] = {
-    "crm_cust_info": StructType.fromDDL(
-        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
-        "cst_marital_status string, cst_gndr string, cst_create_date date, dwh_create_date timestamp_ntz"
+    "crm_cust_info": _schema(
+        field("cst_id", LongType()),
+        field("cst_key", StringType()),
+        field("cst_firstname", StringType()),
+        field("cst_lastname", StringType()),
+        field("cst_marital_status", StringType()),
+        field("cst_gndr", StringType()),
+        field("cst_create_date", DateType()),
+        field("dwh_create_date", TimestampNTZType()),
+    ),
+    "crm_prd_info": _schema(
+        field("prd_id", LongType()),
+        field("cat_id", StringType()),
+        field("prd_key", StringType()),
+        field("prd_nm", StringType()),
+        field("prd_cost", IntegerType()),
+        field("prd_line", StringType()),
+        field("prd_start_dt", DateType()),
+        field("prd_end_dt", DateType()),
+        field("dwh_create_date", TimestampNTZType()),
     ),
-    "crm_prd_info": StructType.fromDDL(
-        "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, "
-        "prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz"
+    "crm_sales_details": _schema(
+        field("sls_ord_num", StringType()),
+        field("sls_prd_key", StringType()),
+        field("sls_cust_id", LongType()),
+        field("sls_order_dt", DateType()),
+        field("sls_ship_dt", DateType()),
+        field("sls_due_dt", DateType()),
+        field("sls_sales", IntegerType()),
+        field("sls_quantity", IntegerType()),
+        field("sls_price", IntegerType()),
+        field("dwh_create_date", TimestampNTZType()),
     ),
-    "crm_sales_details": StructType.fromDDL(
-        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
-        "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, dwh_create_date timestamp_ntz"
+    "erp_cust_az12": _schema(
+        field("cid", StringType()),
+        field("bdate", DateType()),
+        field("gen", StringType()),
+        field("dwh_create_date", TimestampNTZType()),
     ),
-    "erp_cust_az12": StructType.fromDDL("cid string, bdate date, gen string, dwh_create_date timestamp_ntz"),
-    "erp_loc_a101": StructType.fromDDL("cid string, cntry string, dwh_create_date timestamp_ntz"),
-    "erp_px_cat_g1v2": StructType.fromDDL(
-        "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp_ntz"
+    "erp_loc_a101": _schema(
+        field("cid", StringType()),
+        field("cntry", StringType()),
+        field("dwh_create_date", TimestampNTZType()),
+    ),
+    "erp_px_cat_g1v2": _schema(
+        field("id", StringType()),
+        field("cat", StringType()),
+        field("subcat", StringType()),
+        field("maintenance", StringType()),
+        field("dwh_create_date", TimestampNTZType()),
     ),
 }
 
 GOLD_SCHEMAS: dict[str, StructType] = {
-    "dim_customers": StructType.fromDDL(
-        "customer_key bigint, customer_id bigint, customer_number string, first_name string, last_name string, "
-        "country string, marital_status string, gender string, birthdate date, create_date date"
+    "dim_customers": _schema(
+        field("customer_key", LongType()),
+        field("customer_id", LongType()),
+        field("customer_number", StringType()),
+        field("first_name", StringType()),
+        field("last_name", StringType()),
+        field("country", StringType()),
+        field("marital_status", StringType()),
+        field("gender", StringType()),
+        field("birthdate", DateType()),
+        field("create_date", DateType()),
     ),
-    "dim_products": StructType.fromDDL(
-        "product_key bigint, product_id bigint, product_number string, product_name string, category_id string, "
-        "category string, subcategory string, maintenance string, cost int, product_line string, start_date date"
+    "dim_products": _schema(
+        field("product_key", LongType()),
+        field("product_id", LongType()),
+        field("product_number", StringType()),
+        field("product_name", StringType()),
+        field("category_id", StringType()),
+        field("category", StringType()),
+        field("subcategory", StringType()),
+        field("maintenance", StringType()),
+        field("cost", IntegerType()),
+        field("product_line", StringType()),
+        field("start_date", DateType()),
     ),
-    "fact_sales": StructType.fromDDL(
-        "order_number string, product_key bigint, customer_key bigint, order_date date, shipping_date date, "
-        "due_date date, sales_amount int, quantity int, price int"
+    "fact_sales": _schema(
+        field("order_number", StringType()),
+        field("product_key", LongType()),
+        field("customer_key", LongType()),
+        field("order_date", DateType()),
+        field("shipping_date", DateType()),
+        field("due_date", DateType()),
+        field("sales_amount", IntegerType()),
+        field("quantity", IntegerType()),
+        field("price", IntegerType()),
     ),
 }
 
-AUDIT_SCHEMA = StructType.fromDDL(
-    "layer string, table_name string, rows_written bigint, started_at timestamp_ntz, "
-    "duration_seconds bigint, status string, error_message string"
+AUDIT_SCHEMA = _schema(
+    field("layer", StringType()),
+    field("table_name", StringType()),
+    field("rows_written", LongType()),
+    field("started_at", TimestampNTZType()),
+    field("duration_seconds", LongType()),
+    field("status", StringType()),
+    field("error_message", StringType()),
+)
+
+COMMIT_SCHEMA = _schema(
+    field("layer", StringType()),
+    field("run_id", StringType()),
+    field("committed_at", StringType()),
+    field("table_name", StringType()),
+    field("path", StringType()),
+)
+
+QUALITY_REPORT_SCHEMA = _schema(
+    field("check_name", StringType()),
+    field("layer", StringType()),
+    field("finding_rows", LongType()),
+    field("passed", BooleanType()),
 )
