@@ -12,13 +12,16 @@ the run date.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.plans import checks, explore, reports, silver, trends
+from starmill.plans import checks, explore, pipeline, reports, silver, trends
 from starmill.plans.gold import Star, default_as_of, star
 from starmill.sources.extracts import read_source, read_sources
-from starmill.sources.scratch import new_scratch_dir
+from starmill.sources.scratch import new_scratch_dir, shared_dir
+from starmill.sources.store import TableStore
 
 
 def _now() -> dt.datetime:
@@ -348,3 +351,41 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     return checks.quality_report(spark, found, findings_dir or new_scratch_dir(spark, "quality"))
 
 
+
+
+# Pipeline -----------------------------------------------------------------
+
+
+def default_warehouse(spark: SparkSession, source_dir: str) -> str:
+    """The warehouse folder used when none is given: one per extract folder,
+    under the session's shared folder."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "starmill", f"warehouse-{digest}")
+
+
+def load_bronze(spark: SparkSession, source_dir: str, warehouse: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Replace the bronze tables with the extracts; one audit row per table."""
+    return pipeline.load_bronze(spark, source_dir, warehouse or default_warehouse(spark, source_dir), fmt)
+
+
+def load_silver(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Rebuild silver from the warehouse's current bronze tables (loading
+    bronze from ``source_dir`` first only if the warehouse has none)."""
+    warehouse = warehouse or default_warehouse(spark, source_dir)
+    if not TableStore(spark, warehouse).current("bronze"):
+        pipeline.load_bronze(spark, source_dir, warehouse)
+    return pipeline.load_silver(spark, warehouse, as_of)
+
+
+def publish_gold(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Write and publish the star from the current silver tables (building
+    silver first only if the warehouse has none) and register the reports."""
+    warehouse = warehouse or default_warehouse(spark, source_dir)
+    if not TableStore(spark, warehouse).current("silver"):
+        load_silver(spark, source_dir, warehouse, as_of)
+    return pipeline.publish_gold(spark, warehouse, as_of)
+
+
+def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
+    """Bronze, silver and gold from the extracts; the 15 audit rows."""
+    return pipeline.full_refresh(spark, source_dir, warehouse or default_warehouse(spark, source_dir), as_of, fmt)

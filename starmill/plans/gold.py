@@ -146,24 +146,41 @@ class Star:
     location: str
 
 
-def write_star(silver: dict[str, DataFrame], target_dir: str) -> dict[str, str]:
+def _write_parquet(df: DataFrame, path: str) -> str:
+    df.write.parquet(path)
+    return path
+
+
+def write_star(silver: dict[str, DataFrame], target_dir: str, write=None) -> dict[str, str]:
     """Build the star from silver tables and write it under ``target_dir``.
 
     Returns the folder of each gold table.  Dimensions are written first;
     the fact is joined to the written dimensions, so its keys are theirs.
+    ``write(df, name, path)`` stores one table and returns its folder
+    (default: plain Parquet at ``path``); the pipeline passes one that also
+    times and counts the write.
     """
     spark = silver["crm_sales_details"].sparkSession
-    paths = {name: os.path.join(target_dir, name) for name in ("dim_customers", "dim_products", "fact_sales")}
-    dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"],
-        stage_dir=os.path.join(target_dir, "_stage_customers"),
-    ).write.parquet(paths["dim_customers"])
-    dim_products(
-        silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")
-    ).write.parquet(paths["dim_products"])
+    write = write or (lambda df, name, path: _write_parquet(df, path))
+    paths = {}
+    paths["dim_customers"] = write(
+        dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"],
+            stage_dir=os.path.join(target_dir, "_stage_customers"),
+        ),
+        "dim_customers",
+        os.path.join(target_dir, "dim_customers"),
+    )
+    paths["dim_products"] = write(
+        dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")),
+        "dim_products",
+        os.path.join(target_dir, "dim_products"),
+    )
     customers = spark.read.parquet(paths["dim_customers"])
     products = spark.read.parquet(paths["dim_products"])
-    fact_sales(silver["crm_sales_details"], products, customers).write.parquet(paths["fact_sales"])
+    paths["fact_sales"] = write(
+        fact_sales(silver["crm_sales_details"], products, customers), "fact_sales", os.path.join(target_dir, "fact_sales")
+    )
     return paths
 
 
