@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill import streaming
 from starmill.plans import checks, explore, pipeline, reports, silver, trends
 from starmill.plans.gold import Star, default_as_of, star
 from starmill.sources.extracts import read_source, read_sources
@@ -389,3 +390,39 @@ def publish_gold(spark: SparkSession, source_dir: str, warehouse: str | None = N
 def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
     """Bronze, silver and gold from the extracts; the 15 audit rows."""
     return pipeline.full_refresh(spark, source_dir, warehouse or default_warehouse(spark, source_dir), as_of, fmt)
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    base = os.path.join(shared_dir(spark), "starmill", f"streams-{digest}", name)
+    return os.path.join(base, "data"), os.path.join(base, "checkpoint")
+
+
+def _landing(source_dir: str, table: str) -> str:
+    return os.path.join(source_dir, f"{table}*.parquet")
+
+
+def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest every sales extract file in ``source_dir`` not yet ingested into
+    the streaming silver sales table, then return that table."""
+    target, checkpoint = _stream_dirs(spark, source_dir, "silver_sales")
+    streaming.start_sales_ingest(spark, _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold sales extract files not yet seen into the monthly rollup, then return it."""
+    target, checkpoint = _stream_dirs(spark, source_dir, "monthly_sales")
+    streaming.start_monthly_sales(spark, _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
+    return streaming.monthly_sales(spark, target)
+
+
+def customer_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge customer extract files not yet seen into the streaming silver
+    customers, then return the current customers."""
+    target, checkpoint = _stream_dirs(spark, source_dir, "silver_customers")
+    streaming.start_customer_upsert(spark, _landing(source_dir, "crm_cust_info"), target, checkpoint).awaitTermination()
+    return streaming.current_customers(spark, target)

@@ -9,6 +9,7 @@ or an estimate have no entry.
 from __future__ import annotations
 
 from starmill.plans import checks, explore, gold, reports, trends
+from starmill.streaming import sales as streaming_sales
 
 REFERENCE_SQL: dict[str, str] = {
     "profile_columns": explore.PROFILE_COLUMNS_SQL,
@@ -67,4 +68,5 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_malformed_category_ids": checks.DQ_MALFORMED_CATEGORY_IDS_SQL,
     "dq_duplicate_dimension_keys": checks.DQ_DUPLICATE_DIMENSION_KEYS_SQL,
     "dq_orphan_facts": checks.DQ_ORPHAN_FACTS_SQL,
+    "stream_monthly_sales": streaming_sales.STREAM_MONTHLY_SALES_SQL,
 }
