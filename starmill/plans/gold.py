@@ -253,8 +253,8 @@ s_cust AS (
     cst_create_date
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
-      cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+      PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
+      cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
     FROM crm_cust_info WHERE cst_id IS NOT NULL) latest
   WHERE rn = 1
 ),

@@ -28,6 +28,11 @@ UNKNOWN = "n/a"
 ERP_CUSTOMER_MARKER = "NAS"
 
 
+# Records of one customer dated the same day are told apart by these
+# columns, greatest first, so batch and streaming loads keep the same record.
+CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+
+
 def clean_customers(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Newest record per ``cst_id`` (NULL ids dropped, a NULL date is older
     than any date), names trimmed, marital status and gender spelled out."""
@@ -36,7 +41,7 @@ def clean_customers(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         ["cst_id"],
         [
             F.col("cst_create_date").desc_nulls_last(),
-            *[F.col(c).asc_nulls_first() for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")],
+            *[F.col(c).desc_nulls_last() for c in CUSTOMER_TIEBREAK],
         ],
     )
     return latest.select(

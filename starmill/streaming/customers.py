@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions import map_codes
-from starmill.plans.silver import CRM_GENDER_CODES, MARITAL_STATUS_CODES, UNKNOWN
+from starmill.plans.silver import CRM_GENDER_CODES, CUSTOMER_TIEBREAK, MARITAL_STATUS_CODES, UNKNOWN
 from starmill.sources.schemas import SILVER_SCHEMAS
 from starmill.streaming.sources import extract_stream
 
-_RECORD_FIELDS = ("cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+# The newest record wins; same-day records go to the greatest remaining
+# values, as in the batch silver job.
+_RECORD_FIELDS = ("cst_create_date", *CUSTOMER_TIEBREAK)
 
 
 def start_customer_upsert(
