@@ -17,11 +17,32 @@ def parse_int_date(c: ColumnOrName) -> Column:
 
     NULL, 0, a value whose decimal text is not 8 characters long, and a value
     that is not a real calendar date (such as 20210229) all give NULL.  The
-    parse never raises, whatever the session's ANSI setting.
+    date is assembled from its integer parts, without formatting or parsing
+    text; every part is clamped into range before ``make_date`` sees it, so
+    the expression never raises, whatever the session's ANSI setting.
     """
     raw = _col(c)
-    text = raw.cast("string")
-    return F.when((raw != F.lit(0)) & (F.length(text) == F.lit(8)), F.try_to_date(text, "yyyyMMdd"))
+    year = F.call_function("div", raw, F.lit(10000))
+    month = F.pmod(F.call_function("div", raw, F.lit(100)), F.lit(100))
+    day = F.pmod(raw, F.lit(100))
+    first = F.make_date(
+        F.least(F.greatest(year, F.lit(1)), F.lit(9999)).cast("int"),
+        F.least(F.greatest(month, F.lit(1)), F.lit(12)).cast("int"),
+        F.lit(1),
+    )
+    valid = (
+        raw.between(F.lit(10000000), F.lit(99999999))
+        & month.between(F.lit(1), F.lit(12))
+        & (day >= F.lit(1))
+        & (day <= F.dayofmonth(F.last_day(first)))
+    )
+    return F.when(valid, F.date_add(first, (day - F.lit(1)).cast("int")))
+
+
+def is_eight_digits(c: ColumnOrName) -> Column:
+    """True when the integer's decimal text has exactly 8 characters."""
+    raw = _col(c)
+    return raw.between(F.lit(10000000), F.lit(99999999)) | raw.between(F.lit(-9999999), F.lit(-1000000))
 
 
 def date_to_int(c: ColumnOrName) -> Column:

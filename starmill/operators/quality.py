@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import parse_int_date
+from starmill.functions.dates import is_eight_digits, parse_int_date
 
 
 def _melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def invalid_int_dates(df: DataFrame, cols: Sequence[str], key: str, lo: int = 19
     parts = []
     for c in cols:
         v = F.col(c)
-        bad = (v <= F.lit(0)) | (F.length(v.cast("string")) != F.lit(8)) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
+        bad = (v <= F.lit(0)) | ~is_eight_digits(v) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
         parts.append(
             df.where(v.isNotNull() & bad).select(
                 F.lit(c).alias("column_name"), F.col(key), F.nullif(v, F.lit(0)).alias("raw_value")
