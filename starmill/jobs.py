@@ -4,7 +4,7 @@
 ``crm_sales_details``, ``erp_cust_az12``, ``erp_loc_a101``,
 ``erp_px_cat_g1v2``) as Parquet, typed as the bronze layer declares.
 Silver jobs clean them lazily; gold, analytic and report jobs share the
-star that :func:`starmill.plans.gold.star` writes once per session, so all
+star that :func:`starmill.plans.build.layers` writes once per session, so all
 of a session's answers use the same surrogate keys.  ``as_of`` defaults to
 the run date.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill import streaming
 from starmill.plans import checks, explore, pipeline, reports, silver, trends
-from starmill.plans.gold import Star, default_as_of, star
+from starmill.plans.build import default_as_of, layers, star
+from starmill.plans.gold import Star
 from starmill.sources.extracts import read_source, read_sources
 from starmill.sources.scratch import new_scratch_dir, shared_dir
 from starmill.sources.store import TableStore
@@ -34,8 +35,8 @@ def _star(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> Star:
 
 
 def _layers(spark: SparkSession, source_dir: str, as_of: dt.date | None):
-    bronze = read_sources(spark, source_dir)
-    return bronze, silver.clean_all(bronze, as_of or default_as_of(), _now())
+    built = layers(spark, source_dir, as_of or default_as_of())
+    return built.bronze, built.silver
 
 
 # Silver -------------------------------------------------------------------

@@ -10,7 +10,6 @@ customer may carry a large share of the sales lines).
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import join_key
 from starmill.operators.keys import assign_surrogate_key, current_versions, prefer_source
-from starmill.plans import silver as silver_jobs
-from starmill.sources.extracts import read_sources
-from starmill.sources.scratch import new_scratch_dir
+from starmill.sources.extracts import spread
 
 # Total orders behind the surrogate keys: the business order first, then
 # every other column, so reruns over the same input give the same keys.
@@ -179,7 +176,7 @@ def write_star(silver: dict[str, DataFrame], target_dir: str, write=None) -> dic
     customers = spark.read.parquet(paths["dim_customers"])
     products = spark.read.parquet(paths["dim_products"])
     paths["fact_sales"] = write(
-        fact_sales(silver["crm_sales_details"], products, customers), "fact_sales", os.path.join(target_dir, "fact_sales")
+        fact_sales(spread(silver["crm_sales_details"]), products, customers), "fact_sales", os.path.join(target_dir, "fact_sales")
     )
     return paths
 
@@ -193,40 +190,6 @@ def read_star(spark: SparkSession, paths: dict[str, str], location: str) -> Star
     )
 
 
-def default_as_of() -> dt.date:
-    """The run date."""
-    return dt.date.today()
-
-
-_STARS: dict[tuple, Star] = {}
-
-
-def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, fmt: str = "parquet") -> Star:
-    """The star built from the raw extracts in ``source_dir``, once per session.
-
-    The first call cleans the extracts, keys the dimensions and writes all
-    three tables to a fresh folder under the session's shared folder; later
-    calls with the same session, folder and ``as_of`` reuse them, so every
-    query of a session sees the same surrogate keys.  Call
-    :func:`forget_stars` after the extracts change.
-    """
-    as_of = as_of or default_as_of()
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of, fmt)
-    cached = _STARS.get(key)
-    if cached is not None:
-        return cached
-    silver = silver_jobs.clean_all(read_sources(spark, source_dir, fmt), as_of, dt.datetime.now())
-    target = new_scratch_dir(spark, "star")
-    built = read_star(spark, write_star(silver, target), target)
-    _STARS[key] = built
-    return built
-
-
-def forget_stars() -> None:
-    """Drop the session cache of built stars (their files stay where written)."""
-    _STARS.clear()
-
-
 # Reference SQL --------------------------------------------------------------
 # The same silver cleaning and gold star written as DuckDB SQL over the raw
 # tables (registered under their extract names), with the same total orders

@@ -63,18 +63,12 @@ def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{table}.{fmt}")
 
 
-# Extracts processed row by row all the way into the star, so a coarse scan
-# would set the parallelism of everything built from them.  The others are
-# small or are shuffled on their key first.
-ROW_WISE_TABLES = ("crm_sales_details",)
-
-
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Spread a coarse scan over the cluster's task slots.
+    """Spread a coarse scan over the cluster's task slots before it is written.
 
     An extract delivered as a few large, unsplittable files (one Parquet row
-    group, one compressed CSV) scans in a few tasks, and everything computed
-    from it row by row inherits that.  When the scan yields fewer partitions
+    group, one compressed CSV) scans in a few tasks; a table written from it
+    row by row would inherit those few files, and so would every later scan.  When the scan yields fewer partitions
     than there are slots, rows are dealt round-robin to ``slots`` partitions;
     a scan that is already split finely enough is returned unchanged.
     """
@@ -90,7 +84,5 @@ def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One raw extract of a folder, typed as the bronze layer declares; the
-    sales extract is spread over the cluster when its scan is coarse."""
-    df = read_extract(spark, extract_path(source_dir, table, fmt), BRONZE_SCHEMAS[table], fmt)
-    return spread(df) if table in ROW_WISE_TABLES else df
+    """One raw extract of a folder, typed as the bronze layer declares."""
+    return read_extract(spark, extract_path(source_dir, table, fmt), BRONZE_SCHEMAS[table], fmt)
