@@ -35,3 +35,11 @@ def test_reports_aggregate_before_joining(spark, small_dir):
     plan = jobs.customer_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join")
     assert "Aggregate" in plan[join_at:]
+
+
+def test_newest_record_filter_limits_before_the_shuffle(spark, small_dir):
+    df = jobs.clean_customers(spark, small_dir)
+    plan = executed(df)
+    exchange_at = plan.index("Exchange hashpartitioning(cst_id")
+    assert "WindowGroupLimit" in plan[exchange_at:] and "Partial" in plan[exchange_at:]
+    assert "PushedFilters: [IsNotNull(cst_id)]" in plan
