@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import join_key
+from starmill.operators.joins import skew_safe_left_join
 from starmill.operators.keys import assign_surrogate_key, current_versions, prefer_source
 from starmill.sources.extracts import spread
 
@@ -51,12 +52,13 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Silver customers enriched from both ERP tables, before keys are assigned.
 
     Keys match ignoring case and trailing spaces.  A repeated ERP row
-    repeats the customer, as the source joins do.
+    repeats the customer, as the source joins do; the joins stay parallel
+    even when one ERP customer number is repeated very many times.
     """
     k = customers.withColumn("_k_key", join_key("cst_key"))
     a = demographics.select(join_key("cid").alias("_a_key"), F.col("bdate").alias("_bdate"), F.col("gen").alias("_gen"))
     loc = locations.select(join_key("cid").alias("_l_key"), F.col("cntry").alias("_cntry"))
-    joined = k.join(a, F.col("_k_key") == F.col("_a_key"), "left").join(loc, F.col("_k_key") == F.col("_l_key"), "left")
+    joined = skew_safe_left_join(skew_safe_left_join(k, a, "_k_key", "_a_key"), loc, "_k_key", "_l_key")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
