@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import date_to_int, map_aliases, map_codes, normalize_key
@@ -242,21 +241,23 @@ def quality_report(spark: SparkSession, checks: dict[str, DataFrame], findings_d
     """Write each check's findings under ``findings_dir`` and report the row
     count per check and layer (``'all'`` for checks without layers).
 
-    Counts are observed while the findings are written, so the findings are
-    computed once; only the small per-layer counts reach the driver.
+    Counts are read back from the written findings, so they are exactly the
+    rows a reader of those tables sees; only the small per-layer counts reach
+    the driver.
     """
     rows = []
     for name, findings in checks.items():
-        layered = "layer" in findings.columns
-        obs = Observation(f"{name}-{uuid.uuid4().hex}")
-        if layered:
-            metrics = [F.count_if(F.col("layer") == F.lit(layer)).alias(layer) for layer in LAYERS]
+        path = os.path.join(findings_dir, name)
+        findings.write.parquet(path)
+        written = spark.read.parquet(path)
+        if "layer" in findings.columns:
+            counts = {r["layer"]: r["n"] for r in written.groupBy("layer").agg(F.count(F.lit(1)).alias("n")).collect()}
+            layers = LAYERS
         else:
-            metrics = [F.count(F.lit(1)).alias("all")]
-        findings.observe(obs, *metrics).write.parquet(os.path.join(findings_dir, name))
-        counts = obs.get
-        for layer in (LAYERS if layered else ("all",)):
-            n = int(counts[layer])
+            counts = {"all": written.count()}
+            layers = ("all",)
+        for layer in layers:
+            n = int(counts.get(layer, 0))
             rows.append((name, layer, n, n == 0))
     return spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
 
