@@ -427,3 +427,9 @@ def customer_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, source_dir, "silver_customers")
     streaming.start_customer_upsert(spark, _landing(source_dir, "crm_cust_info"), target, checkpoint).awaitTermination()
     return streaming.current_customers(spark, target)
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Rows per table in bronze, silver and gold, side by side."""
+    built = layers(spark, source_dir, as_of or default_as_of())
+    return checks.layer_row_counts(built.bronze, built.silver, built.star)

@@ -406,3 +406,25 @@ DQ_DUPLICATE_DIMENSION_KEYS_SQL = with_star(
     )
 )
 DQ_ORPHAN_FACTS_SQL = with_star("SELECT * FROM fact_sales WHERE product_key IS NULL OR customer_key IS NULL")
+
+
+def layer_row_counts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], star: Star) -> DataFrame:
+    """Rows per table in bronze, silver and gold, to show where cleaning drops
+    rows (customer deduplication) and where integration multiplies them
+    (repeated ERP rows, product numbers under two categories)."""
+    tables = [("bronze", t, df) for t, df in bronze.items()] + [("silver", t, df) for t, df in silver.items()]
+    tables += [("gold", "dim_customers", star.customers), ("gold", "dim_products", star.products), ("gold", "fact_sales", star.sales)]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count")
+        for layer, t, df in tables
+    ]
+    return q._union(parts)
+
+
+LAYER_ROW_COUNTS_SQL = with_star(
+    _union_sql(
+        [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _SILVER_SQL_NAMES]
+        + [f"SELECT 'silver', '{t}', CAST(count(*) AS BIGINT) FROM {s}" for t, s in _SILVER_SQL_NAMES.items()]
+        + [f"SELECT 'gold', '{t}', CAST(count(*) AS BIGINT) FROM {t}" for t in ("dim_customers", "dim_products", "fact_sales")]
+    )
+)
