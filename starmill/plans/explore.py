@@ -159,6 +159,16 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     return measures.select(F.inline(entries))
 
 
+def _lookup(best: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The dimension rows of the few keys in ``best``.
+
+    ``best`` holds at most n rows, so its keys are broadcast and the
+    dimension is filtered where it lies, with no shuffle of the dimension
+    however large it is.
+    """
+    return dimension.join(F.broadcast(best.select(key).where(F.col(key).isNotNull())), key, "left_semi")
+
+
 def _by_desc(measure: str, key: str) -> list:
     return [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_first()]
 
@@ -208,7 +218,7 @@ def revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 def top_customers_by_revenue(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers (unmatched lines form one group) with the highest revenue."""
     best = top_groups(_sales_by_customer(sales), _by_desc("revenue", "customer_key"), n)
-    names = customers.select("customer_key", full_name("first_name", "last_name").alias("_name"))
+    names = _lookup(best, customers, "customer_key").select("customer_key", full_name("first_name", "last_name").alias("_name"))
     return (
         best.join(names, "customer_key", "left")
         .select(
@@ -246,7 +256,7 @@ def top_customers_by_orders(sales: DataFrame, customers: DataFrame, n: int = 3)
     )
     order = [F.col("total_orders").desc_nulls_last(), F.col("revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()]
     best = top_groups(per_customer, order, n)
-    names = customers.select("customer_key", full_name("first_name", "last_name").alias("_name"))
+    names = _lookup(best, customers, "customer_key").select("customer_key", full_name("first_name", "last_name").alias("_name"))
     return (
         best.join(names, "customer_key", "left")
         .select(
@@ -264,7 +274,7 @@ def _ranked_products(sales: DataFrame, products: DataFrame, n: int, highest: boo
     revenue = F.col("revenue").desc_nulls_last() if highest else F.col("revenue").asc_nulls_first()
     best = top_groups(_sales_by_product(sales), [revenue, F.col("product_key").asc_nulls_first()], n)
     return (
-        best.join(products.select("product_key", "product_name"), "product_key", "left")
+        best.join(_lookup(best, products, "product_key").select("product_key", "product_name"), "product_key", "left")
         .select("position", "product_key", "product_name", decimal2("revenue").alias("total_revenue"))
         .orderBy("position")
     )
