@@ -12,8 +12,24 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import map_aliases, map_codes, normalize_key, parse_int_date, strip_marker
-from starmill.operators.cleanse import close_validity, keep_latest, load_time_literal, repaired_amount_and_price
+from starmill.functions import parse_int_date
+from starmill.operators.cleanse import (
+    close_validity,
+    fill_missing,
+    keep_latest,
+    normalize_keys,
+    null_future_dates,
+    parse_int_dates,
+    reconcile_amounts,
+    repaired_amount_and_price,
+    split_key,
+    stamp_load_time,
+    standardize_aliases,
+    standardize_codes,
+    strip_key_prefix,
+    trim_columns,
+)
+from starmill.sources.schemas import SILVER_SCHEMAS
 
 # Code vocabularies of the source systems: output label -> accepted codes
 # (compared after trimming and upper-casing).
@@ -24,6 +40,7 @@ ERP_GENDER_CODES = {"Female": ["F", "FEMALE"], "Male": ["M", "MALE"]}
 # Country aliases; any other non-blank value passes through trimmed.
 COUNTRY_ALIASES = {"Germany": ["DE"], "United States": ["US", "USA"]}
 UNKNOWN = "n/a"
+SALES_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 # Marker some ERP customer numbers carry before the CRM number.
 ERP_CUSTOMER_MARKER = "NAS"
 
@@ -44,16 +61,10 @@ def clean_customers(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
             *[F.col(c).desc_nulls_last() for c in CUSTOMER_TIEBREAK],
         ],
     )
-    return latest.select(
-        F.col("cst_id").cast("long").alias("cst_id"),
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        map_codes("cst_marital_status", MARITAL_STATUS_CODES, UNKNOWN).alias("cst_marital_status"),
-        map_codes("cst_gndr", CRM_GENDER_CODES, UNKNOWN).alias("cst_gndr"),
-        "cst_create_date",
-        load_time_literal(loaded_at).alias("dwh_create_date"),
-    )
+    cleaned = trim_columns(latest, ["cst_firstname", "cst_lastname"])
+    cleaned = standardize_codes(cleaned, "cst_marital_status", MARITAL_STATUS_CODES, UNKNOWN)
+    cleaned = standardize_codes(cleaned, "cst_gndr", CRM_GENDER_CODES, UNKNOWN)
+    return stamp_load_time(cleaned.withColumn("cst_id", F.col("cst_id").cast("long")), loaded_at).select(*_names("crm_cust_info"))
 
 
 def clean_products(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -65,18 +76,10 @@ def clean_products(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """
     dated = df.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
     rebuilt = close_validity(dated, ["prd_key"], "prd_start_dt", "prd_end_dt", tiebreak=["prd_id", "prd_nm", "prd_cost", "prd_line"])
-    raw_key = F.col("prd_key")
-    return rebuilt.select(
-        F.col("prd_id").cast("long").alias("prd_id"),
-        F.replace(F.substring(raw_key, 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring(raw_key, 7, 1 << 30).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        map_codes("prd_line", PRODUCT_LINE_CODES, UNKNOWN).alias("prd_line"),
-        "prd_start_dt",
-        "prd_end_dt",
-        load_time_literal(loaded_at).alias("dwh_create_date"),
-    )
+    cleaned = split_key(rebuilt, "prd_key", "cat_id")
+    cleaned = fill_missing(cleaned, {"prd_cost": 0})
+    cleaned = standardize_codes(cleaned, "prd_line", PRODUCT_LINE_CODES, UNKNOWN)
+    return stamp_load_time(cleaned.withColumn("prd_id", F.col("prd_id").cast("long")), loaded_at).select(*_names("crm_prd_info"))
 
 
 def clean_sales_columns(loaded_at_col) -> list:
@@ -86,9 +89,7 @@ def clean_sales_columns(loaded_at_col) -> list:
         "sls_ord_num",
         "sls_prd_key",
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),
-        parse_int_date("sls_order_dt").alias("sls_order_dt"),
-        parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
-        parse_int_date("sls_due_dt").alias("sls_due_dt"),
+        *[parse_int_date(c).alias(c) for c in SALES_DATE_COLUMNS],
         repaired["sls_sales"].alias("sls_sales"),
         "sls_quantity",
         repaired["sls_price"].alias("sls_price"),
@@ -98,34 +99,37 @@ def clean_sales_columns(loaded_at_col) -> list:
 
 def clean_sales(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Sales lines with parsed dates and repaired amount and price; no line
-    is dropped and repeats stay."""
-    return df.select(*clean_sales_columns(load_time_literal(loaded_at)))
+    is dropped and repeats stay.  Amount and price are repaired together
+    from the original values, in one projection."""
+    cleaned = reconcile_amounts(parse_int_dates(df, SALES_DATE_COLUMNS))
+    return stamp_load_time(cleaned.withColumn("sls_cust_id", F.col("sls_cust_id").cast("long")), loaded_at).select(
+        *_names("crm_sales_details")
+    )
 
 
 def clean_demographics(df: DataFrame, as_of: dt.date, loaded_at: dt.datetime) -> DataFrame:
     """ERP demographics: marker stripped from the customer number, birthdates
     after ``as_of`` nulled, gender spelled out; no deduplication."""
-    return df.select(
-        strip_marker("cid", ERP_CUSTOMER_MARKER).alias("cid"),
-        F.when(F.col("bdate") <= F.lit(as_of), F.col("bdate")).alias("bdate"),
-        map_codes("gen", ERP_GENDER_CODES, UNKNOWN).alias("gen"),
-        load_time_literal(loaded_at).alias("dwh_create_date"),
-    )
+    cleaned = strip_key_prefix(df, "cid", ERP_CUSTOMER_MARKER)
+    cleaned = null_future_dates(cleaned, ["bdate"], as_of)
+    cleaned = standardize_codes(cleaned, "gen", ERP_GENDER_CODES, UNKNOWN)
+    return stamp_load_time(cleaned, loaded_at).select(*_names("erp_cust_az12"))
 
 
 def clean_locations(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """ERP locations: customer number normalised, country codes and blanks
     standardised; no deduplication."""
-    return df.select(
-        normalize_key("cid").alias("cid"),
-        map_aliases("cntry", COUNTRY_ALIASES, UNKNOWN).alias("cntry"),
-        load_time_literal(loaded_at).alias("dwh_create_date"),
-    )
+    cleaned = standardize_aliases(normalize_keys(df, "cid"), "cntry", COUNTRY_ALIASES, UNKNOWN)
+    return stamp_load_time(cleaned, loaded_at).select(*_names("erp_loc_a101"))
 
 
 def clean_categories(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The category lookup copied unchanged, stamped with the load time."""
-    return df.select("id", "cat", "subcat", "maintenance", load_time_literal(loaded_at).alias("dwh_create_date"))
+    return stamp_load_time(df, loaded_at).select(*_names("erp_px_cat_g1v2"))
+
+
+def _names(table: str) -> list[str]:
+    return [f.name for f in SILVER_SCHEMAS[table].fields]
 
 
 def clean_all(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime) -> dict[str, DataFrame]:
