@@ -2,7 +2,7 @@
 as extract files arrive.  Every job checkpoints its progress, so stopping
 and restarting at any point neither loses nor repeats input files."""
 
-from starmill.streaming.customers import current_customers, start_customer_upsert
+from starmill.streaming.customers import compact_customers, current_customers, start_customer_upsert
 from starmill.streaming.sales import monthly_sales, start_monthly_sales, start_sales_ingest
 
-__all__ = ["current_customers", "monthly_sales", "start_customer_upsert", "start_monthly_sales", "start_sales_ingest"]
+__all__ = ["compact_customers", "current_customers", "monthly_sales", "start_customer_upsert", "start_monthly_sales", "start_sales_ingest"]

@@ -61,16 +61,62 @@ def start_customer_upsert(
     return writer.start()
 
 
-def current_customers(spark: SparkSession, target: str) -> DataFrame:
-    """Silver customers as of the newest processed micro-batch: each id's row
-    from the newest epoch that changed it."""
-    schema = SILVER_SCHEMAS["crm_cust_info"]
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        changes = spark.read.parquet(os.path.join(target, "changes"))
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
+
+
+def _latest(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last epoch it covers (-1: none)."""
+    bases = _read_or_none(spark, os.path.join(target, "base"))
+    if bases is None:
+        return None, -1
+    upto = bases.agg(F.max("upto")).first()[0]
+    return bases.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
+
+def _merged(spark: SparkSession, target: str, through_epoch: int | None = None) -> DataFrame:
+    schema = SILVER_SCHEMAS["crm_cust_info"]
     cols = [f.name for f in schema.fields if f.name != "cst_id"]
-    latest = changes.groupBy("cst_id").agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("row"))
+    base, upto = _latest(spark, target)
+    changes = _read_or_none(spark, os.path.join(target, "changes"))
+    parts = []
+    if base is not None:
+        parts.append(base.select("cst_id", *cols, F.lit(upto).cast("long").alias("epoch")))
+    if changes is not None:
+        newer = changes.where(F.col("epoch") > F.lit(upto))
+        if through_epoch is not None:
+            newer = newer.where(F.col("epoch") <= F.lit(through_epoch))
+        parts.append(newer.select("cst_id", *cols, F.col("epoch").cast("long")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = merged.groupBy("cst_id").agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("row"))
     return latest.select("cst_id", *[F.col(f"row.{c}").alias(c) for c in cols])
+
+
+def current_customers(spark: SparkSession, target: str) -> DataFrame:
+    """Silver customers as of the newest processed micro-batch: each id's row
+    from the newest epoch that changed it, over the newest compacted
+    snapshot (see :func:`compact_customers`)."""
+    return _merged(spark, target)
+
+
+def compact_customers(spark: SparkSession, target: str) -> int:
+    """Fold the change log into a new snapshot ``base/upto=N`` and return N,
+    the last epoch it covers.  Readers then skip every change folder up to
+    N.  Nothing is deleted; a batch committed while compacting stays in the
+    log for readers to apply."""
+    changes = _read_or_none(spark, os.path.join(target, "changes"))
+    _, upto = _latest(spark, target)
+    if changes is None:
+        return upto
+    newest = changes.agg(F.max("epoch")).first()[0]
+    if newest is None or int(newest) <= upto:
+        return upto
+    _merged(spark, target, int(newest)).write.mode("errorifexists").parquet(os.path.join(target, "base", f"upto={int(newest)}"))
+    return int(newest)

@@ -68,3 +68,22 @@ def test_customer_upsert_keeps_newest_record_in_any_arrival_order(spark, odd_dir
     got = streaming.current_customers(spark, target)
     expected = jobs.clean_customers(spark, odd_dir)
     assert not diff(spark_rows(got.drop("dwh_create_date")), spark_rows(expected.drop("dwh_create_date")))
+
+
+def test_compaction_keeps_the_current_customers(spark, odd_dir, scratch):
+    customers = read_sources(spark, odd_dir)["crm_cust_info"]
+    parts = split_into_files(customers, 3)
+    landing, target, checkpoint = (os.path.join(scratch, d) for d in ("landing", "customers", "checkpoint"))
+    os.makedirs(landing)
+    arrive(parts[0], landing, "p0")
+    streaming.start_customer_upsert(spark, f"{landing}/*", target, checkpoint).awaitTermination()
+    first = streaming.compact_customers(spark, target)
+    assert first >= 0 and streaming.compact_customers(spark, target) == first
+    for i, part in enumerate(parts[1:]):
+        arrive(part, landing, f"p{i + 1}")
+        streaming.start_customer_upsert(spark, f"{landing}/*", target, checkpoint).awaitTermination()
+    before = spark_rows(streaming.current_customers(spark, target).drop("dwh_create_date"))
+    assert streaming.compact_customers(spark, target) > first
+    after = spark_rows(streaming.current_customers(spark, target).drop("dwh_create_date"))
+    expected = spark_rows(jobs.clean_customers(spark, odd_dir).drop("dwh_create_date"))
+    assert not diff(before, expected) and not diff(after, expected)
