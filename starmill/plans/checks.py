@@ -243,7 +243,7 @@ def quality_report(spark: SparkSession, checks: dict[str, DataFrame], findings_d
 
     Counts are read back from the written findings, so they are exactly the
     rows a reader of those tables sees; only the small per-layer counts reach
-    the driver.
+    the Spark driver.
     """
     rows = []
     for name, findings in checks.items():
