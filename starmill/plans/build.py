@@ -61,7 +61,7 @@ def layers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, f
     keys.  Call :func:`forget` after the extracts change.
     """
     as_of = as_of or default_as_of()
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of, fmt)
+    key = (spark.conf.get("spark.app.id", None) or id(spark), source_dir.rstrip("/"), as_of, fmt)
     if key not in _BUILT:
         _BUILT[key] = build_layers(spark, source_dir, as_of, new_scratch_dir(spark, "layers"), fmt)
     return _BUILT[key]

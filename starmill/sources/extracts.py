@@ -72,8 +72,12 @@ def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
     than there are slots, rows are dealt round-robin to ``slots`` partitions;
     a scan that is already split finely enough is returned unchanged.
     """
-    slots = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = slots or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots)
 
