@@ -241,24 +241,24 @@ def quality_report(spark: SparkSession, checks: dict[str, DataFrame], findings_d
     """Write each check's findings under ``findings_dir`` and report the row
     count per check and layer (``'all'`` for checks without layers).
 
-    Counts are read back from the written findings, so they are exactly the
-    rows a reader of those tables sees; only the small per-layer counts reach
-    the Spark driver.
+    Layered findings are written partitioned by ``layer``.  Counts are read
+    back from the written files (partition listing and Parquet footers), so
+    they are exactly what a reader of those tables sees and cannot be
+    inflated by retried tasks; only the small counts reach the Spark driver.
     """
     rows = []
     for name, findings in checks.items():
         path = os.path.join(findings_dir, name)
-        findings.write.parquet(path)
-        written = spark.read.parquet(path)
         if "layer" in findings.columns:
-            counts = {r["layer"]: r["n"] for r in written.groupBy("layer").agg(F.count(F.lit(1)).alias("n")).collect()}
-            layers = LAYERS
+            findings.write.partitionBy("layer").parquet(path)
+            written = spark.read.schema(findings.schema).parquet(path)
+            for layer in LAYERS:
+                n = written.where(F.col("layer") == F.lit(layer)).count()
+                rows.append((name, layer, n, n == 0))
         else:
-            counts = {"all": written.count()}
-            layers = ("all",)
-        for layer in layers:
-            n = int(counts.get(layer, 0))
-            rows.append((name, layer, n, n == 0))
+            findings.write.parquet(path)
+            n = spark.read.schema(findings.schema).parquet(path).count()
+            rows.append((name, "all", n, n == 0))
     return spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
 
 
