@@ -406,26 +406,40 @@ def _landing(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}*.parquet")
 
 
-def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest every sales extract file in ``source_dir`` not yet ingested into
-    the streaming silver sales table, then return that table."""
-    target, checkpoint = _stream_dirs(spark, source_dir, "silver_sales")
-    streaming.start_sales_ingest(spark, _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
+def sales_stream_ingest(
+    spark: SparkSession, source_dir: str, landing: str | None = None, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Ingest every sales extract file not yet ingested into the streaming
+    silver sales table, then return that table.
+
+    ``landing`` is where extract files arrive (default: the sales extracts
+    of ``source_dir``); ``target`` and ``checkpoint`` default to folders
+    under the shared folder, one pair per source folder, so a rerun resumes.
+    """
+    default_target, default_checkpoint = _stream_dirs(spark, source_dir, "silver_sales")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    streaming.start_sales_ingest(spark, landing or _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
     return spark.read.parquet(target)
 
 
-def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, source_dir: str, landing: str | None = None, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Fold sales extract files not yet seen into the monthly rollup, then return it."""
-    target, checkpoint = _stream_dirs(spark, source_dir, "monthly_sales")
-    streaming.start_monthly_sales(spark, _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
+    default_target, default_checkpoint = _stream_dirs(spark, source_dir, "monthly_sales")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    streaming.start_monthly_sales(spark, landing or _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
     return streaming.monthly_sales(spark, target)
 
 
-def customer_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_stream_upsert(
+    spark: SparkSession, source_dir: str, landing: str | None = None, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Merge customer extract files not yet seen into the streaming silver
     customers, then return the current customers."""
-    target, checkpoint = _stream_dirs(spark, source_dir, "silver_customers")
-    streaming.start_customer_upsert(spark, _landing(source_dir, "crm_cust_info"), target, checkpoint).awaitTermination()
+    default_target, default_checkpoint = _stream_dirs(spark, source_dir, "silver_customers")
+    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    streaming.start_customer_upsert(spark, landing or _landing(source_dir, "crm_cust_info"), target, checkpoint).awaitTermination()
     return streaming.current_customers(spark, target)
 
 
