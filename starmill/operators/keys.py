@@ -12,7 +12,9 @@ from starmill.sources.scratch import new_scratch_dir
 _RECORD_BITS = 33
 
 
-def assign_surrogate_key(df: DataFrame, order: Sequence[Column], name: str, *, stage_dir: str | None = None) -> DataFrame:
+def assign_surrogate_key(
+    df: DataFrame, order: Sequence[Column], name: str, *, stage_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Prepend a dense key 1..N following the global order ``order``.
 
     A global ``row_number()`` window would pull the whole table into one
@@ -24,11 +26,13 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[Column], name: str, *, s
     bounded by the partition count) are prefix-summed and broadcast, and each
     key is its partition's offset plus its position.  Give ``order`` a total
     order (tie-breakers last) to make the keys reproducible across runs.
+    ``partitions`` sets the number of ranges (default: the session's shuffle
+    partitions, which adaptive execution may coalesce).
     """
     spark = df.sparkSession
     stage_dir = stage_dir or new_scratch_dir(spark, "keys")
     cols = df.columns
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     ranged.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),

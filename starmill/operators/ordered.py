@@ -20,6 +20,7 @@ def distributed_lead(
     name: str,
     *,
     stage_dir: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``value`` of the next row of the same key in ``order``
     (NULL for a key's last row), like ``lead(value)`` over a window
@@ -31,13 +32,15 @@ def distributed_lead(
     taken inside each partition; for the last row of a key in a partition,
     the next row is the first row of the next non-empty partition if that row
     has the same key.  Those first rows form a table of one row per
-    partition, which is broadcast.
+    partition, which is broadcast.  ``partitions`` sets the number of
+    ranges (default: the session's shuffle partitions).
     """
     spark = df.sparkSession
     stage_dir = stage_dir or new_scratch_dir(spark, "lead")
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     cols = df.columns
-    ranged = df.repartitionByRange(*key_order, *order).sortWithinPartitions(*key_order, *order)
+    sort = [*key_order, *order]
+    ranged = (df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)).sortWithinPartitions(*sort)
     part = F.spark_partition_id()
     ranged.select(
         part.alias("_part"),

@@ -31,3 +31,11 @@ def test_keys_do_not_use_a_single_partition_window(spark, scratch):
     assert windows and all("_rows" in line and "_part" in line for line in windows)
     assert "row_number" not in plan
     assert keyed.agg(F.countDistinct("k"), F.min("k"), F.max("k")).first() == (1000, 1, 1000)
+
+
+def test_keys_with_an_explicit_range_count(spark, scratch):
+    df = spark.range(0, 500).withColumn("v", F.col("id") % 3)
+    keyed = assign_surrogate_key(df, [F.col("v"), F.col("id")], "k", stage_dir=os.path.join(scratch, "s"), partitions=13)
+    rows = keyed.orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(1, 501))
+    assert [(r["v"], r["id"]) for r in rows] == sorted((i % 3, i) for i in range(500))
