@@ -72,7 +72,7 @@ def invalid_int_dates(df: DataFrame, cols: Sequence[str], key: str, lo: int = 19
                 F.lit(c).alias("column_name"), F.col(key), F.nullif(v, F.lit(0)).alias("raw_value")
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def dates_out_of_range(df: DataFrame, cols: Sequence[str], key: str, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -83,7 +83,7 @@ def dates_out_of_range(df: DataFrame, cols: Sequence[str], key: str, lo: dt.date
         )
         for c in cols
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def dates_out_of_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
@@ -120,7 +120,8 @@ def orphan_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of ``parts`` (same columns), matched by name."""
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -63,7 +63,7 @@ def dq_untrimmed_values(bronze: dict[str, DataFrame], silver: dict[str, DataFram
             q.untrimmed_values(tables[t], cols).select(F.lit(t).alias("table_name"), "column_name", "value")
             for t, cols in UNTRIMMED_COLUMNS
         ]
-        return q._union(parts)
+        return q.union_all(parts)
 
     return _layered(bronze, silver, build)
 
@@ -85,7 +85,7 @@ def dq_value_domains(bronze: dict[str, DataFrame], silver: dict[str, DataFrame])
             q.value_domain(tables[t], cols).select(F.lit(t).alias("table_name"), "column_name", "value", "row_count")
             for t, cols in CODED_COLUMNS
         ]
-        return q._union(parts)
+        return q.union_all(parts)
 
     return _layered(bronze, silver, build)
 
@@ -206,7 +206,7 @@ def dq_duplicate_dimension_keys(star: Star) -> DataFrame:
         )
         for dim, df, key in checks
     ]
-    return q._union(parts)
+    return q.union_all(parts)
 
 
 def dq_orphan_facts(star: Star) -> DataFrame:
@@ -418,7 +418,7 @@ def layer_row_counts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count")
         for layer, t, df in tables
     ]
-    return q._union(parts)
+    return q.union_all(parts)
 
 
 LAYER_ROW_COUNTS_SQL = with_star(
