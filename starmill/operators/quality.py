@@ -59,31 +59,29 @@ def inverted_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.where(F.col(end) < F.col(start))
 
 
+def _melt_typed(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """One (column_name, key, value) row per input row and column, values
+    keeping their type; made inside the scan's stage, so the table is read
+    once whatever the number of columns."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(key).alias(key), F.col(c).alias("value")) for c in cols])
+    return df.select(F.inline(entries))
+
+
 def invalid_int_dates(df: DataFrame, cols: Sequence[str], key: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
     """Integer ``yyyyMMdd`` values that cannot be valid dates: <= 0, not 8
     digits, outside [lo, hi] or not a real calendar date.  NULL passes; 0 is
     shown as NULL."""
-    parts = []
-    for c in cols:
-        v = F.col(c)
-        bad = (v <= F.lit(0)) | ~is_eight_digits(v) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
-        parts.append(
-            df.where(v.isNotNull() & bad).select(
-                F.lit(c).alias("column_name"), F.col(key), F.nullif(v, F.lit(0)).alias("raw_value")
-            )
-        )
-    return union_all(parts)
+    v = F.col("value")
+    bad = (v <= F.lit(0)) | ~is_eight_digits(v) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
+    return _melt_typed(df, cols, key).where(v.isNotNull() & bad).select(
+        "column_name", key, F.nullif(v, F.lit(0)).alias("raw_value")
+    )
 
 
 def dates_out_of_range(df: DataFrame, cols: Sequence[str], key: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Dates before ``lo`` or after ``hi``; NULL passes."""
-    parts = [
-        df.where((F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))).select(
-            F.lit(c).alias("column_name"), F.col(key), F.col(c).alias("value")
-        )
-        for c in cols
-    ]
-    return union_all(parts)
+    v = F.col("value")
+    return _melt_typed(df, cols, key).where((v < F.lit(lo)) | (v > F.lit(hi))).select("column_name", key, "value")
 
 
 def dates_out_of_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
