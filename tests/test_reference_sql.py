@@ -56,3 +56,22 @@ def test_sorted_outputs_keep_their_order(spark, dataset):
     for name in ("product_hierarchy", "monthly_trend", "product_yearly_performance"):
         got = spark_rows(getattr(jobs, name)(spark, path))
         assert got == duckdb_rows(con, REFERENCE_SQL[name])[1], name
+
+
+def test_results_do_not_depend_on_session_settings(spark, small_dir):
+    from starmill.plans import build
+
+    con = duckdb_connection(small_dir)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        build.forget()
+        for name in ("fact_sales", "customer_report", "product_report", "month_over_month", "dq_invalid_int_dates", "category_share"):
+            df = getattr(jobs, name)(spark, small_dir)
+            problem = diff(spark_rows(df), duckdb_rows(con, REFERENCE_SQL[name])[1])
+            assert not problem, (name, problem)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+        build.forget()
