@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans import silver as silver_jobs
 from starmill.plans.gold import Star, read_star, write_star
+from starmill.sources.concurrent import run_concurrently
 from starmill.sources.extracts import BRONZE_TABLES, read_sources, spread
 from starmill.sources.scratch import new_scratch_dir
 
@@ -40,12 +41,14 @@ def build_layers(spark: SparkSession, source_dir: str, as_of: dt.date, target: s
     """Clean the extracts in ``source_dir``, write silver and the star under ``target``."""
     bronze = read_sources(spark, source_dir, fmt)
     cleaned = silver_jobs.clean_all(bronze, as_of, dt.datetime.now())
-    silver = {}
-    for table in BRONZE_TABLES:
+    def write(table: str) -> str:
         path = os.path.join(target, "silver", table)
         df = cleaned[table]
         (spread(df) if table == "crm_sales_details" else df).write.parquet(path)
-        silver[table] = spark.read.parquet(path)
+        return path
+
+    paths = run_concurrently([lambda t=t: write(t) for t in BRONZE_TABLES])
+    silver = {t: spark.read.parquet(p) for t, p in zip(BRONZE_TABLES, paths)}
     gold = os.path.join(target, "gold")
     return Layers(bronze, silver, read_star(spark, write_star(silver, gold), gold), target)
 

@@ -19,6 +19,7 @@ from starmill.operators import quality as q
 from starmill.operators.cleanse import repaired_amount_and_price
 from starmill.plans.gold import Star, with_star
 from starmill.plans.silver import COUNTRY_ALIASES, ERP_GENDER_CODES, UNKNOWN
+from starmill.sources.concurrent import run_concurrently
 from starmill.sources.schemas import QUALITY_REPORT_SCHEMA
 
 LAYERS = ("bronze", "silver")
@@ -241,24 +242,25 @@ def quality_report(spark: SparkSession, checks: dict[str, DataFrame], findings_d
     """Write each check's findings under ``findings_dir`` and report the row
     count per check and layer (``'all'`` for checks without layers).
 
-    Layered findings are written partitioned by ``layer``.  Counts are read
+    Checks run as concurrent jobs.  Layered findings are written
+    partitioned by ``layer``.  Counts are read
     back from the written files (partition listing and Parquet footers), so
     they are exactly what a reader of those tables sees and cannot be
     inflated by retried tasks; only the small counts reach the Spark driver.
     """
-    rows = []
-    for name, findings in checks.items():
+    def run(name: str, findings: DataFrame) -> list[tuple]:
         path = os.path.join(findings_dir, name)
         if "layer" in findings.columns:
             findings.write.partitionBy("layer").parquet(path)
             written = spark.read.schema(findings.schema).parquet(path)
-            for layer in LAYERS:
-                n = written.where(F.col("layer") == F.lit(layer)).count()
-                rows.append((name, layer, n, n == 0))
+            counts = [(layer, written.where(F.col("layer") == F.lit(layer)).count()) for layer in LAYERS]
         else:
             findings.write.parquet(path)
-            n = spark.read.schema(findings.schema).parquet(path).count()
-            rows.append((name, "all", n, n == 0))
+            counts = [("all", spark.read.schema(findings.schema).parquet(path).count())]
+        return [(name, layer, n, n == 0) for layer, n in counts]
+
+    results = run_concurrently([lambda n=n, f=f: run(n, f) for n, f in checks.items()])
+    rows = [row for rows in results for row in rows]
     return spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
 
 

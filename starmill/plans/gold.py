@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmill.functions import join_key
 from starmill.operators.joins import skew_safe_left_join
 from starmill.operators.keys import assign_surrogate_key, current_versions, prefer_source
+from starmill.sources.concurrent import run_concurrently
 from starmill.sources.extracts import spread
 
 # Total orders behind the surrogate keys: the business order first, then
@@ -153,34 +154,38 @@ def _write_parquet(df: DataFrame, path: str) -> str:
 def write_star(silver: dict[str, DataFrame], target_dir: str, write=None) -> dict[str, str]:
     """Build the star from silver tables and write it under ``target_dir``.
 
-    Returns the folder of each gold table.  Dimensions are written first;
-    the fact is joined to the written dimensions, so its keys are theirs.
+    Returns the folder of each gold table.  The two dimensions are written
+    first (as concurrent jobs); the fact is joined to the written
+    dimensions, so its keys are theirs.
     ``write(df, name, path)`` stores one table and returns its folder
     (default: plain Parquet at ``path``); the pipeline passes one that also
     times and counts the write.
     """
     spark = silver["crm_sales_details"].sparkSession
     write = write or (lambda df, name, path: _write_parquet(df, path))
-    paths = {}
-    paths["dim_customers"] = write(
-        dim_customers(
-            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"],
-            stage_dir=os.path.join(target_dir, "_stage_customers"),
-        ),
-        "dim_customers",
-        os.path.join(target_dir, "dim_customers"),
+    customers_path, products_path = run_concurrently(
+        [
+            lambda: write(
+                dim_customers(
+                    silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"],
+                    stage_dir=os.path.join(target_dir, "_stage_customers"),
+                ),
+                "dim_customers",
+                os.path.join(target_dir, "dim_customers"),
+            ),
+            lambda: write(
+                dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")),
+                "dim_products",
+                os.path.join(target_dir, "dim_products"),
+            ),
+        ]
     )
-    paths["dim_products"] = write(
-        dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")),
-        "dim_products",
-        os.path.join(target_dir, "dim_products"),
-    )
-    customers = spark.read.parquet(paths["dim_customers"])
-    products = spark.read.parquet(paths["dim_products"])
-    paths["fact_sales"] = write(
+    customers = spark.read.parquet(customers_path)
+    products = spark.read.parquet(products_path)
+    fact_path = write(
         fact_sales(spread(silver["crm_sales_details"]), products, customers), "fact_sales", os.path.join(target_dir, "fact_sales")
     )
-    return paths
+    return {"dim_customers": customers_path, "dim_products": products_path, "fact_sales": fact_path}
 
 
 def read_star(spark: SparkSession, paths: dict[str, str], location: str) -> Star:

@@ -78,8 +78,10 @@ def test_failed_load_keeps_last_good_tables(spark, small_dir, scratch):
         pipeline.load_bronze(spark, broken, warehouse, fmt="csv")
     audit = {r["table_name"]: r for r in failure.value.audit.collect()}
     assert audit["crm_sales_details"]["status"] == "failed" and audit["crm_sales_details"]["error_message"]
-    assert audit["crm_cust_info"]["status"] == "ok" and "erp_cust_az12" not in audit
+    assert audit["crm_sales_details"]["rows_written"] is None
+    assert {t for t, r in audit.items() if r["status"] == "ok"} == set(BRONZE_TABLES) - {"crm_sales_details"}
     assert store.current("bronze") == good
+    assert store.read("bronze", "crm_sales_details").count() == read_sources(spark, small_dir)["crm_sales_details"].count()
 
 
 def test_stopped_run_leaves_no_partial_tables(spark, small_dir, scratch):
