@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import is_eight_digits, parse_int_date
+from starmill.operators.cleanse import repaired_amount_and_price
 
 
 def _melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -118,6 +119,28 @@ def orphan_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Distinct (amount, quantity, price) triples that break the amount rule
+    (any part NULL or <= 0, or amount unequal to quantity times price, no
+    absolute value), beside the values the repair gives them."""
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    broken = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a.cast("long") != q.cast("long") * p.cast("long"))
+    triples = df.where(broken).select(amount, qty, price).distinct()
+    fixed = repaired_amount_and_price(a, q, p, "new_" + amount, "new_" + price)
+    return triples.select(amount, qty, price, *[c.alias(n) for n, c in fixed.items()])
+
+
+def mapping_preview(df: DataFrame, col: str, rule) -> DataFrame:
+    """Each distinct raw value of ``col`` beside ``rule(value)``, its
+    standardised form (``rule`` maps a Column to a Column)."""
+    return df.select(F.col(col).alias("raw_value")).distinct().select("raw_value", rule(F.col("raw_value")).alias("clean_value"))
+
+
+def key_preview(df: DataFrame, col: str, rule) -> DataFrame:
+    """Every row's raw key beside ``rule(key)``, repeats kept."""
+    return df.select(F.col(col).alias("raw_key"), rule(F.col(col)).alias("clean_key"))
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``parts`` (same columns), matched by name."""
     result = parts[0]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions import date_to_int, map_aliases, map_codes, normalize_key
 from starmill.operators import quality as q
-from starmill.operators.cleanse import repaired_amount_and_price
 from starmill.plans.gold import Star, with_star
 from starmill.plans.silver import COUNTRY_ALIASES, ERP_GENDER_CODES, UNKNOWN
 from starmill.sources.concurrent import run_concurrently
@@ -151,18 +150,13 @@ def dq_dates_out_of_order(bronze: dict[str, DataFrame], silver: dict[str, DataFr
 def dq_inconsistent_amounts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
     """Distinct amount, quantity and price triples breaking the amount rule,
     with the values the repair would give them."""
-
-    def build(layer, tables):
-        s, qty, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-        broken = (
-            s.isNull() | qty.isNull() | p.isNull() | (s <= 0) | (qty <= 0) | (p <= 0)
-            | (s.cast("long") != qty.cast("long") * p.cast("long"))
-        )
-        triples = tables["crm_sales_details"].where(broken).select("sls_sales", "sls_quantity", "sls_price").distinct()
-        fixed = repaired_amount_and_price(s, qty, p, "new_sales", "new_price")
-        return triples.select("sls_sales", "sls_quantity", "sls_price", fixed["new_sales"].alias("new_sales"), fixed["new_price"].alias("new_price"))
-
-    return _layered(bronze, silver, build)
+    return _layered(
+        bronze,
+        silver,
+        lambda layer, t: q.inconsistent_amounts(t["crm_sales_details"], "sls_sales", "sls_quantity", "sls_price").withColumnsRenamed(
+            {"new_sls_sales": "new_sales", "new_sls_price": "new_price"}
+        ),
+    )
 
 
 def dq_implausible_birthdates(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
@@ -172,20 +166,15 @@ def dq_implausible_birthdates(bronze: dict[str, DataFrame], silver: dict[str, Da
 
 def dq_mapping_preview(bronze: dict[str, DataFrame]) -> DataFrame:
     """Each distinct raw gender and country beside its standardised value."""
-    gen = bronze["erp_cust_az12"].select(F.col("gen").alias("raw_value")).distinct()
-    cntry = bronze["erp_loc_a101"].select(F.col("cntry").alias("raw_value")).distinct()
-    return gen.select(
-        F.lit("gen").alias("source_column"), "raw_value", map_codes("raw_value", ERP_GENDER_CODES, UNKNOWN).alias("clean_value")
-    ).unionByName(
-        cntry.select(
-            F.lit("cntry").alias("source_column"), "raw_value", map_aliases("raw_value", COUNTRY_ALIASES, UNKNOWN).alias("clean_value")
-        )
-    )
+    gen = q.mapping_preview(bronze["erp_cust_az12"], "gen", lambda c: map_codes(c, ERP_GENDER_CODES, UNKNOWN))
+    cntry = q.mapping_preview(bronze["erp_loc_a101"], "cntry", lambda c: map_aliases(c, COUNTRY_ALIASES, UNKNOWN))
+    return gen.select(F.lit("gen").alias("source_column"), "*").unionByName(cntry.select(F.lit("cntry").alias("source_column"), "*"))
 
 
 def dq_key_preview(bronze: dict[str, DataFrame]) -> DataFrame:
     """Every raw location customer number beside its normalised form."""
-    return bronze["erp_loc_a101"].select(F.col("cid").alias("raw_cid"), normalize_key("cid").alias("clean_cid"))
+    preview = q.key_preview(bronze["erp_loc_a101"], "cid", normalize_key)
+    return preview.select(F.col("raw_key").alias("raw_cid"), F.col("clean_key").alias("clean_cid"))
 
 
 def dq_malformed_category_ids(bronze: dict[str, DataFrame]) -> DataFrame:

@@ -40,3 +40,13 @@ def test_commit_log_finds_the_newest_run(spark, scratch):
     assert store.read("silver", "t").count() == 5
     assert not diff(spark_rows(store.read_layer("silver")["t"]), [(i, 1) for i in range(5)])
     assert store.register_tables("silver") == ["silver.t"] and spark.table("silver.t").count() == 5
+
+
+def test_refresh_table_replaces_one_table(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    run = store.new_run_id()
+    paths = {t: store.write(spark.range(n), "bronze", t, run)[0] for t, n in (("a", 2), ("b", 3))}
+    store.commit("bronze", run, paths)
+    assert store.refresh_table(spark.range(7), "bronze", "a") == 7
+    assert store.read("bronze", "a").count() == 7 and store.read("bronze", "b").count() == 3
+    assert store.current("bronze")["b"] == paths["b"]
