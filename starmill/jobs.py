@@ -99,128 +99,157 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def countries(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct customer countries, NULL included."""
     return explore.countries(_star(spark, source_dir, as_of).customers)
 
 
 def customer_count(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct customer ids in the customer dimension."""
     return explore.customer_count(_star(spark, source_dir, as_of).customers)
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers per gender (repeated dimension rows counted)."""
     return explore.customers_by_gender(_star(spark, source_dir, as_of).customers)
 
 
 def customers_by_marital_status(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers per marital status (repeated dimension rows counted)."""
     return explore.customers_by_marital_status(_star(spark, source_dir, as_of).customers)
 
 
 def customers_by_gender_and_status(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers per gender and marital status pair."""
     return explore.customers_by_gender_and_status(_star(spark, source_dir, as_of).customers)
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct category, subcategory and product name of current products, sorted."""
     return explore.product_hierarchy(_star(spark, source_dir, as_of).products)
 
 
 def order_date_range(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """First and last order date and the month boundaries between them."""
     return explore.order_date_range(_star(spark, source_dir, as_of).sales)
 
 
 def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Earliest and latest birthdate with each age at as_of."""
     as_of = as_of or default_as_of()
     return explore.customer_age_range(_star(spark, source_dir, as_of).customers, as_of)
 
 
 def total_sales(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sum of every line amount, dated or not."""
     return explore.total_sales(_star(spark, source_dir, as_of).sales)
 
 
 def total_quantity(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sum of all units sold."""
     return explore.total_quantity(_star(spark, source_dir, as_of).sales)
 
 
 def average_price(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Whole-unit mean line price."""
     return explore.average_price(_star(spark, source_dir, as_of).sales)
 
 
 def order_count(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct order numbers in the fact."""
     return explore.order_count(_star(spark, source_dir, as_of).sales)
 
 
 def products_sold(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct products sold and total units."""
     return explore.products_sold(_star(spark, source_dir, as_of).sales)
 
 
 def ordering_customers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct customers with at least one fact line."""
     return explore.ordering_customers(_star(spark, source_dir, as_of).sales)
 
 
 def kpi_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Six headline measures as (name, value) rows."""
     return explore.kpi_summary(_star(spark, source_dir, as_of).sales)
 
 
 def customers_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers per country, numbered from the largest."""
     return explore.customers_by_country(_star(spark, source_dir, as_of).customers)
 
 
 def products_by_category(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Current products per category, numbered from the largest."""
     return explore.products_by_category(_star(spark, source_dir, as_of).products)
 
 
 def average_cost_by_category(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Whole-unit mean cost per known category, numbered from the highest."""
     return explore.average_cost_by_category(_star(spark, source_dir, as_of).products)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Revenue per category with a competition rank."""
     s = _star(spark, source_dir, as_of)
     return explore.revenue_by_category(s.sales, s.products)
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 10) -> DataFrame:
+    """The n customers with the highest revenue (default 10)."""
     s = _star(spark, source_dir, as_of)
     return explore.top_customers_by_revenue(s.sales, s.customers, n)
 
 
 def quantity_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Units sold per customer country, numbered from the largest."""
     s = _star(spark, source_dir, as_of)
     return explore.quantity_by_country(s.sales, s.customers)
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Revenue per country of lines with a known customer, numbered."""
     s = _star(spark, source_dir, as_of)
     return explore.revenue_by_country(s.sales, s.customers)
 
 
 def top_customers_by_orders(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 3) -> DataFrame:
+    """The n customers with the most distinct orders, revenue breaking ties (default 3)."""
     s = _star(spark, source_dir, as_of)
     return explore.top_customers_by_orders(s.sales, s.customers, n)
 
 
 def top_products(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
+    """The n products with the highest revenue (default 5)."""
     s = _star(spark, source_dir, as_of)
     return explore.top_products(s.sales, s.products, n)
 
 
 def bottom_products(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
+    """The n sold products with the lowest revenue (default 5)."""
     s = _star(spark, source_dir, as_of)
     return explore.bottom_products(s.sales, s.products, n)
 
 
 def top_subcategories(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
+    """The n subcategories with the highest revenue (default 5)."""
     s = _star(spark, source_dir, as_of)
     return explore.top_subcategories(s.sales, s.products, n)
 
 
 def bottom_subcategories(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
+    """The n subcategories with the lowest revenue (default 5)."""
     s = _star(spark, source_dir, as_of)
     return explore.bottom_subcategories(s.sales, s.products, n)
 
 
 def approx_ordering_customers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Estimated distinct customers with a fact line (within a few percent)."""
     return explore.approx_ordering_customers(_star(spark, source_dir, as_of).sales)
 
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Exact sales and estimated distinct customers per order month."""
     return explore.approx_monthly_customers(_star(spark, source_dir, as_of).sales)
 
 
@@ -228,36 +257,44 @@ def approx_monthly_customers(spark: SparkSession, source_dir: str, as_of: dt.dat
 
 
 def monthly_trend(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sales, distinct customers and units per order month."""
     return trends.monthly_trend(_star(spark, source_dir, as_of).sales)
 
 
 def monthly_running_total(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Monthly sales with a cumulative total that never resets."""
     return trends.monthly_running_total(_star(spark, source_dir, as_of).sales)
 
 
 def yearly_running_total(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, reset: bool = True) -> DataFrame:
+    """Yearly sales with a cumulative column (restarting each year unless reset=False)."""
     return trends.yearly_running_total(_star(spark, source_dir, as_of).sales, reset)
 
 
 def month_over_month(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Monthly sales against the previous month with sales, as a percent label and a status."""
     return trends.month_over_month(_star(spark, source_dir, as_of).sales)
 
 
 def product_yearly_performance(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, limit: int | None = None) -> DataFrame:
+    """Yearly sales per product name against its average year and its previous year."""
     s = _star(spark, source_dir, as_of)
     return trends.product_yearly_performance(s.sales, s.products, limit)
 
 
 def category_share(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each category's share of dated sales."""
     s = _star(spark, source_dir, as_of)
     return trends.category_share(s.sales, s.products)
 
 
 def cost_bands(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Current products per cost band."""
     return trends.cost_bands(_star(spark, source_dir, as_of).products)
 
 
 def customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers per value segment (VIP, Regular, New)."""
     return trends.customer_segments(_star(spark, source_dir, as_of).sales)
 
 
@@ -282,64 +319,79 @@ def product_report(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 
 
 def dq_bad_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer and product ids that are NULL or repeated, in bronze and silver."""
     return checks.dq_bad_keys(*_layers(spark, source_dir, None))
 
 
 def dq_untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names and category texts with a leading or trailing space, in bronze and silver."""
     return checks.dq_untrimmed_values(*_layers(spark, source_dir, None))
 
 
 def dq_value_domains(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct values of each coded column with row counts, in bronze and silver."""
     return checks.dq_value_domains(*_layers(spark, source_dir, as_of))
 
 
 def dq_bad_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions with a NULL or negative cost, in bronze and silver."""
     return checks.dq_bad_costs(*_layers(spark, source_dir, None))
 
 
 def dq_inverted_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions ending before they start, in bronze and silver."""
     return checks.dq_inverted_intervals(*_layers(spark, source_dir, None))
 
 
 def dq_invalid_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw integer sales dates that cannot be valid dates."""
     return checks.dq_invalid_int_dates(read_sources(spark, source_dir))
 
 
 def dq_dates_out_of_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed sales dates before 1900-01-01 or after 2050-01-01."""
     return checks.dq_dates_out_of_range(_layers(spark, source_dir, None)[1])
 
 
 def dq_dates_out_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines ordered after they shipped or fell due, in bronze and silver."""
     return checks.dq_dates_out_of_order(*_layers(spark, source_dir, None))
 
 
 def dq_inconsistent_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount, quantity and price triples breaking the amount rule, with repaired values."""
     return checks.dq_inconsistent_amounts(*_layers(spark, source_dir, None))
 
 
 def dq_implausible_birthdates(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct birthdates before 1926-01-01 or after as_of, in bronze and silver."""
     as_of = as_of or default_as_of()
     bronze, cleaned = _layers(spark, source_dir, as_of)
     return checks.dq_implausible_birthdates(bronze, cleaned, as_of)
 
 
 def dq_mapping_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw gender and country beside its standardised value."""
     return checks.dq_mapping_preview(read_sources(spark, source_dir))
 
 
 def dq_key_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw location customer number beside its normalised form."""
     return checks.dq_key_preview(read_sources(spark, source_dir))
 
 
 def dq_malformed_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct category ids that are padded or lack a literal underscore."""
     return checks.dq_malformed_category_ids(read_sources(spark, source_dir))
 
 
 def dq_duplicate_dimension_keys(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Surrogate and natural keys repeated in the gold dimensions."""
     return checks.dq_duplicate_dimension_keys(_star(spark, source_dir, as_of))
 
 
 def dq_orphan_facts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Fact lines that matched no product or no customer."""
     return checks.dq_orphan_facts(_star(spark, source_dir, as_of))
 
 
