@@ -1,6 +1,11 @@
 """Physical-plan properties every job should keep at any scale."""
 
+import datetime as dt
+
 from starmill import jobs
+from starmill.plans import silver
+from starmill.plans.gold import customer_rows
+from starmill.sources.extracts import read_sources
 
 JOBS = [
     "total_sales", "kpi_summary", "monthly_trend", "customer_report", "product_report", "revenue_by_category",
@@ -43,3 +48,16 @@ def test_newest_record_filter_limits_before_the_shuffle(spark, small_dir):
     exchange_at = plan.index("Exchange hashpartitioning(cst_id")
     assert "WindowGroupLimit" in plan[exchange_at:] and "Partial" in plan[exchange_at:]
     assert "PushedFilters: [IsNotNull(cst_id)]" in plan
+
+
+def test_customer_enrichment_is_inner_plus_anti_join(spark, small_dir):
+    cleaned = silver.clean_all(read_sources(spark, small_dir), dt.date(2025, 1, 1), dt.datetime(2025, 1, 1))
+    plan = customer_rows(cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "Inner" in plan and "LeftOuter" not in plan
+
+
+def test_top_n_names_come_from_a_semi_join_on_broadcast_keys(spark, small_dir):
+    plan = executed(jobs.top_customers_by_revenue(spark, small_dir))
+    assert "LeftSemi" in plan and "TakeOrderedAndProject" in plan
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert all("BuildRight" in line for line in semi)
