@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import date_to_int, map_aliases, map_codes, normalize_key
 from starmill.operators import quality as q
-from starmill.plans.gold import Star, with_star
+from starmill.plans.gold import STAR_CTES_SQL, Star, with_star
 from starmill.plans.silver import COUNTRY_ALIASES, ERP_GENDER_CODES, UNKNOWN
 from starmill.sources.concurrent import run_concurrently
 from starmill.sources.schemas import QUALITY_REPORT_SCHEMA
@@ -419,3 +419,47 @@ LAYER_ROW_COUNTS_SQL = with_star(
         + [f"SELECT 'gold', '{t}', CAST(count(*) AS BIGINT) FROM {t}" for t in ("dim_customers", "dim_products", "fact_sales")]
     )
 )
+
+
+def _select_part(sql: str) -> str:
+    """The statement after the star's common table expressions."""
+    prefix = f"WITH {STAR_CTES_SQL}\n"
+    return sql[len(prefix):] if sql.startswith(prefix) else sql
+
+
+_CHECK_SQL = {
+    "dq_bad_keys": DQ_BAD_KEYS_SQL,
+    "dq_untrimmed_values": DQ_UNTRIMMED_VALUES_SQL,
+    "dq_value_domains": DQ_VALUE_DOMAINS_SQL,
+    "dq_bad_costs": DQ_BAD_COSTS_SQL,
+    "dq_inverted_intervals": DQ_INVERTED_INTERVALS_SQL,
+    "dq_invalid_int_dates": DQ_INVALID_INT_DATES_SQL,
+    "dq_dates_out_of_range": DQ_DATES_OUT_OF_RANGE_SQL,
+    "dq_dates_out_of_order": DQ_DATES_OUT_OF_ORDER_SQL,
+    "dq_inconsistent_amounts": DQ_INCONSISTENT_AMOUNTS_SQL,
+    "dq_implausible_birthdates": DQ_IMPLAUSIBLE_BIRTHDATES_SQL,
+    "dq_mapping_preview": DQ_MAPPING_PREVIEW_SQL,
+    "dq_key_preview": DQ_KEY_PREVIEW_SQL,
+    "dq_malformed_category_ids": DQ_MALFORMED_CATEGORY_IDS_SQL,
+    "dq_duplicate_dimension_keys": DQ_DUPLICATE_DIMENSION_KEYS_SQL,
+    "dq_orphan_facts": DQ_ORPHAN_FACTS_SQL,
+}
+_LAYERED_CHECKS = {
+    "dq_bad_keys", "dq_untrimmed_values", "dq_value_domains", "dq_bad_costs", "dq_inverted_intervals",
+    "dq_dates_out_of_order", "dq_inconsistent_amounts", "dq_implausible_birthdates",
+}
+
+QUALITY_REPORT_SQL = with_star(
+    "SELECT e.check_name, e.layer, CAST(count(f.check_name) AS BIGINT) AS finding_rows, count(f.check_name) = 0 AS passed\n"
+    "FROM (VALUES "
+    + ", ".join(
+        f"('{name}', '{layer}')" for name in _CHECK_SQL for layer in (LAYERS if name in _LAYERED_CHECKS else ("all",))
+    )
+    + ") AS e(check_name, layer)\nLEFT JOIN (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, {'layer' if name in _LAYERED_CHECKS else chr(39) + 'all' + chr(39)} AS layer "
+        f"FROM ({_select_part(sql)}) AS findings"
+        for name, sql in _CHECK_SQL.items()
+    )
+    + "\n) AS f ON e.check_name = f.check_name AND e.layer = f.layer\nGROUP BY e.check_name, e.layer"
+)

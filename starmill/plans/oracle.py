@@ -69,5 +69,6 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_duplicate_dimension_keys": checks.DQ_DUPLICATE_DIMENSION_KEYS_SQL,
     "dq_orphan_facts": checks.DQ_ORPHAN_FACTS_SQL,
     "layer_row_counts": checks.LAYER_ROW_COUNTS_SQL,
+    "quality_report": checks.QUALITY_REPORT_SQL,
     "stream_monthly_sales": streaming_sales.STREAM_MONTHLY_SALES_SQL,
 }
