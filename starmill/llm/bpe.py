@@ -12,6 +12,7 @@ computed once.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.tables import small_batches
+
 # How byte-level tokenizers of this kind split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space with the text up to the next: no word crosses from one stretch into another.
@@ -27,8 +30,9 @@ _STRETCHES = regex.compile(r"\s*\S+|\s+")
 _ODD_SPACING = regex.compile(r"\s\s|\x00")
 # A longer word gets no place in the trie; it is walked alone.
 LONGEST_IN_TRIE = 256
-# Stretches of text, and pairs of tokens, that one Python worker remembers.
-REMEMBERED = 600_000
+# Stretches of text that one Python worker remembers, about 200 bytes each, and pairs of tokens.
+REMEMBERED = 800_000
+REMEMBERED_PAIRS = 400_000
 _FOREVER = 1 << 60
 _loaded: dict[str, Encoder] = {}
 
@@ -91,7 +95,7 @@ class Encoder:
         """
         known = self.fitting.get((left, right))
         if known is None:
-            if len(self.fitting) > REMEMBERED:
+            if len(self.fitting) > REMEMBERED_PAIRS:
                 self.fitting.clear()
             known, rank = True, self.rank
             starts = self._edge(right, 0)
@@ -116,7 +120,7 @@ class Encoder:
         while depth:
             ids.append(last[depth])
             depth -= len(self.text_of[last[depth]])
-        return np.array(ids[::-1], np.uint32).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of each distinct word, packed as 32-bit integers."""
@@ -157,12 +161,15 @@ class Encoder:
         if len(self.found) > REMEMBERED:
             self.found.clear()
         new = {s: WORDS.findall(s) for s in set().union(*stretches).difference(self.found)}
-        words = {w for found in new.values() for w in found}
-        encoded = self.encode_words({w.encode("utf-8", "surrogatepass") for w in words})
+        # A word is a stretch as well, so it is remembered as one.
+        words = {w: w.encode("utf-8", "surrogatepass") for w in set().union(*new.values()).difference(self.found)}
+        encoded = self.encode_words(words.values())
+        self.found |= {w: encoded[b] for w, b in words.items()}
         for stretch, inside in new.items():
-            self.found[stretch] = b"".join(encoded[w.encode("utf-8", "surrogatepass")] for w in inside)
+            if len(inside) != 1:
+                self.found[stretch] = b"".join(map(self.found.__getitem__, inside))
         for token, i in self.special.items():
-            self.found[token] = np.array([i], np.uint32).tobytes()
+            self.found[token] = struct.pack("<I", i)
         for inside in stretches:
             yield b"".join(map(self.found.__getitem__, inside))
 
@@ -189,11 +196,6 @@ def _encoder(path: str) -> Encoder:
     return _loaded[path]
 
 
-def _batches_of(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def encode(rows: DataFrame, text: Column, path: str) -> DataFrame:
     """``rows`` with ``ids``, the token ids of the whole text, added.
 
@@ -206,12 +208,11 @@ def encode(rows: DataFrame, text: Column, path: str) -> DataFrame:
     schema = given.drop("_text").withColumn("ids", F.array().cast("array<int>")).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _batches_of(whole, 1000):
-                packed = list(_encoder(path).encode(batch.column(0).to_pylist()))
-                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], names=[*batch.schema.names[1:], "ids"])
+        for batch in small_batches(batches):
+            packed = list(_encoder(path).encode(batch.column(0).to_pylist()))
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], names=[*batch.schema.names[1:], "ids"])
 
     return given.mapInArrow(add, schema)
 
@@ -223,9 +224,8 @@ def decode(rows: DataFrame, ids: Column, path: str) -> DataFrame:
     schema = given.drop("_ids").withColumn("decoded", F.lit("")).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _batches_of(whole, 1000):
-                texts = pa.array([_encoder(path).decode(i or ()) for i in batch.column(0).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], names=[*batch.schema.names[1:], "decoded"])
+        for batch in small_batches(batches):
+            texts = pa.array([_encoder(path).decode(i or ()) for i in batch.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], names=[*batch.schema.names[1:], "decoded"])
 
     return given.mapInArrow(add, schema)

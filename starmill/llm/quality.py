@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.tables import small_batches
 from starmill.llm.words import mix, word_hashes
 
 SLOT_BITS = 18
@@ -69,7 +70,7 @@ def train(sample: DataFrame, epochs: int = 3) -> np.ndarray:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = FollowTheLeader(1 << SLOT_BITS), []
-        for batch in batches:
+        for batch in small_batches(batches):
             labels = batch.column("label").to_pylist()
             for label, at in zip(labels, features(batch.column("text").to_pylist())):
                 seen.append((label, at.astype(np.int32)))
@@ -95,7 +96,7 @@ def quality_scores(rows: DataFrame, text: Column, weights: np.ndarray) -> DataFr
     schema = given.drop("_text").withColumn("score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(0).to_pylist()
             scores = [float(_logistic(weights[at].sum() * len(at) ** -0.5)) for at in features(texts)]
             columns = [*batch.columns[1:], pa.array(scores, pa.float64())]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, exact, labels, packing, quality, sharding, tokens, toxicity
+from starmill.llm import bpe, exact, labels, nearby, packing, quality, sharding, tokens, toxicity, warc
+from starmill.sources.scratch import new_scratch_dir
 
 SHARDS = 8
 SEQUENCE_TOKENS = 4096
@@ -90,3 +91,27 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
     decoded = bpe.decode(digests, F.col("ids"), path)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and read the archives back."""
+    pages = _table(spark, sf_dir, "pages")
+    folder = new_scratch_dir(spark, "archives")
+    archives = warc.write_archives(pages, "page_id", F.col("url"), F.encode("html", "UTF-8"), folder)
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, archives, folder).select(
+        F.col("record_id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their two-word shingles; the first of a group stays."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = nearby.near_duplicates(documents, "doc_id", F.col("text"), shingle_words=2)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.tables import small_batches
+
 ID_BYTES = 4
 # Words whose ids one Python worker remembers; about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
@@ -29,7 +32,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _is_letters(word: str) -> bool:
@@ -54,11 +57,11 @@ class WordTokenizer:
         self.found: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split(" ") if _CONTROLS.search(text or "") else (text or "").split()
-            if len(self.found) > REMEMBERED_WORDS:
-                self.found.clear()
-            self._learn(set(words).difference(self.found))
+        split = [text.split(" ") if _CONTROLS.search(text) else text.split() for text in (t or "" for t in texts)]
+        if len(self.found) > REMEMBERED_WORDS:
+            self.found.clear()
+        self._learn(set().union(*split).difference(self.found))
+        for words in split:
             yield b"".join(map(self.found.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
@@ -88,7 +91,7 @@ def pieces(rows: DataFrame, id_column: str, text: Column, path: str, end_id: int
         if path not in _loaded:
             _loaded[path] = WordTokenizer(path)
         last, step = packed([end_id]), capacity * ID_BYTES
-        for batch in batches:
+        for batch in small_batches(batches):
             row, piece, start, ids = [], [], [], []
             for k, encoded in enumerate(_loaded[path].encode(batch.column(1).to_pylist())):
                 encoded += last

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.tables import written
+from starmill.llm.tables import small_batches, written
 
 FILLER = bytes(range(1, 25))
 DICTIONARY_BYTES = 8192
@@ -89,7 +89,7 @@ def _added(rows: DataFrame, text: Column, name: str, values: Callable[[list[str
     schema = given.drop("_text").withColumn(name, F.lit(0.0)).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array(list(values(batch.column(0).to_pylist())), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], names=[*batch.schema.names[1:], name])
 
