@@ -14,6 +14,7 @@ blocks that the radii don't rule out is one unit of work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -132,29 +133,25 @@ def similar_vectors(rows: DataFrame, id_column: str, vector: Column, group: Colu
 def _placed(distinct: DataFrame) -> DataFrame:
     """Each vector with the nearest of its group's centres and its block there."""
     keyed = distinct.withColumn("length", F.size("vector"))
-    sizes = keyed.groupBy("group", "length").agg(
-        F.count(F.lit(1)).alias("vectors"), F.min_by("vector", F.xxhash64("id"), ).alias("first")
-    )
-    drawn = (
+    # One centre for each of a group's slots; groups of a few blocks use as many slots.
+    slots = F.least(F.lit(CENTRES), F.ceil(F.col("vectors") / BLOCK_VECTORS)).cast("int")
+    sizes = keyed.groupBy("group", "length").agg(F.count(F.lit(1)).alias("vectors")).withColumn("slots", slots)
+    centres = (
         keyed.join(sizes, ["group", "length"])
-        .where(F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), (F.col("vectors") / CENTRES).cast("long"))) == 0)
-        .where(F.col("vectors") > BLOCK_VECTORS)
-        .groupBy("group", "length", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(CENTRES)).alias("slot"))
+        .groupBy("group", "length", F.pmod(F.xxhash64("id"), F.col("slots")).alias("slot"))
         .agg(F.min_by("vector", "id").alias("vector"))
         .groupBy("group", "length")
-        .agg(F.collect_list("vector").alias("more"))
-    )
-    centres = sizes.join(drawn, ["group", "length"], "left").select(
-        "group", "length", F.concat(F.array("first"), F.coalesce("more", F.array().cast("array<array<double>>"))).alias("centres")
+        .agg(F.collect_list("vector").alias("centres"))
     )
     kind = {f.name: f.dataType.simpleString() for f in distinct.schema}
 
-    def nearest(batches):
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, centres = batch.column("vector").to_pylist(), batch.column("centres")
-            keys = np.array([hash((g, n)) for g, n in zip(batch.column("group").to_pylist(), map(len, vectors))])
+            seen: dict[tuple[object, int], int] = {}
+            keys = np.array([seen.setdefault((g, len(v)), len(seen)) for g, v in zip(batch.column("group").to_pylist(), vectors)])
             ball, radius = np.zeros(len(keys), np.int32), np.zeros(len(keys))
-            for key in np.unique(keys):
+            for key in range(len(seen)):
                 own = np.flatnonzero(keys == key)
                 options = _unit(centres[int(own[0])].values)
                 apart = distances(_unit(pa.array([vectors[k] for k in own])), options)
@@ -178,8 +175,6 @@ def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
     units = placed.groupBy("group", "length", "ball", "block").agg(
         F.min_by("vector", F.struct("radius", "id")).alias("middle"), F.min("radius").alias("nearest"), F.max("radius").alias("radius")
     )
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    units = units.withColumn("middle", F.transform("middle", lambda x: x / norm(F.col("middle")))) if False else units
     unit = F.struct("ball", "block").alias("unit")
     a = units.select("group", "length", unit, "middle", (F.col("radius") + F.col("nearest")).alias("radius"))
     b = a.select("group", "length", *[F.col(c).alias(f"other_{c}") for c in ("unit", "middle", "radius")])
@@ -194,7 +189,6 @@ def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
     )
     ends = pairs.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("unit"))
     work = placed.withColumn("unit", F.struct("ball", "block")).join(ends, ["group", "length", "unit"])
-    schema = pa.schema([("id", placed.limit(0).toArrow().schema.field("id").type), ("links", pa.int64()), ("root", placed.limit(0).toArrow().schema.field("id").type)])
 
     def search(table: pa.Table) -> pa.Table:
         vectors, copies = _unit(table.column("vector")), table.column("copies").to_numpy()
@@ -206,6 +200,7 @@ def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
             i, j = np.concatenate((i, j)), np.concatenate((j, i))
         links = np.bincount(i, weights=copies[j], minlength=len(vectors)).astype(np.int64)
         some, ids = np.flatnonzero(links), table.column("id").combine_chunks()
-        return pa.Table.from_arrays([ids.take(pa.array(some)), pa.array(links[some]), ids.take(pa.array(_roots(len(vectors), i, j)[some]))], schema=schema)
+        roots = ids.take(pa.array(_roots(len(vectors), i, j)[some]))
+        return pa.table({"id": ids.take(pa.array(some)), "links": links[some], "root": roots})
 
     return work.groupBy("group", "length", "low", "high").applyInArrow(search, f"id {kind}, links long, root {kind}")

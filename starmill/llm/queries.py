@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, exact, labels, nearby, packing, quality, sharding, tokens, toxicity, warc
+from starmill.llm import bpe, covertree, exact, labels, nearby, packing, quality, sharding, tokens, toxicity, warc
 from starmill.sources.scratch import new_scratch_dir
 
 SHARDS = 8
@@ -115,3 +115,12 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of at least 0.98; the first of a component stays."""
+    embeddings = _table(spark, sf_dir, "embeddings")
+    found = covertree.similar_vectors(embeddings, "vec_id", F.col("embedding"), F.col("label"), 0.98)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
