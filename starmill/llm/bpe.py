@@ -31,8 +31,8 @@ _ODD_SPACING = regex.compile(r"\s\s|\x00")
 # A longer word gets no place in the trie; it is walked alone.
 LONGEST_IN_TRIE = 256
 # Stretches of text that one Python worker remembers, about 200 bytes each, and pairs of tokens.
-REMEMBERED = 800_000
-REMEMBERED_PAIRS = 400_000
+REMEMBERED = 650_000
+REMEMBERED_PAIRS = 250_000
 _FOREVER = 1 << 60
 _loaded: dict[str, Encoder] = {}
 
@@ -54,9 +54,12 @@ class Encoder:
         vocabulary = {token: i for token, i in content["model"]["vocab"].items()}
         self.text_of = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self.id_of = {text: i for i, text in self.text_of.items()}
-        self.longest = max(map(len, self.id_of))
+        self.length_of = {i: len(text) for i, text in self.text_of.items()}
+        self.longest = max(self.length_of.values())
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.text_of |= {i: token.encode() for token, i in self.special.items()}
+        self.texts = np.full(max([*self.text_of, *self.special.values()]) + 1, b"", object)
+        for i, text in [*self.text_of.items(), *((i, token.encode()) for token, i in self.special.items())]:
+            self.texts[i] = text
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -107,9 +110,19 @@ class Encoder:
         return known
 
     def _last_token(self, tail: bytes, depth: int, last: list[int]) -> int:
-        """The last token of a prefix of ``depth`` bytes that ends in ``tail``; ``last`` has those of shorter ones."""
-        id_of, before = self.id_of, depth - len(tail)
-        for k in range(len(tail)):
+        """The last token of a prefix of ``depth`` bytes that ends in ``tail``; ``last`` has those of shorter ones.
+
+        Only one token fits, so the search starts with the likely ones: the
+        token before, made longer by a byte, and that byte alone.
+        """
+        id_of, size = self.id_of, len(tail)
+        before = depth - size
+        if depth > 1:
+            for k in (size - 1 - self.length_of[last[depth - 1]], size - 1):
+                token = id_of.get(tail[k:]) if k >= 0 else None
+                if token is not None and (before + k == 0 or self.fits(last[before + k], token)):
+                    return token
+        for k in range(size):
             token = id_of.get(tail[k:])
             if token is not None and (before + k == 0 or self.fits(last[before + k], token)):
                 return token
@@ -119,7 +132,7 @@ class Encoder:
         ids = []
         while depth:
             ids.append(last[depth])
-            depth -= len(self.text_of[last[depth]])
+            depth -= self.length_of[last[depth]]
         return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
@@ -185,9 +198,9 @@ class Encoder:
             return _STRETCHES.findall(text)
         return text.replace(" ", "\x00 ").split("\x00")
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(self.texts[ids].tolist()).decode("utf-8", "replace")
 
 
 def _encoder(path: str) -> Encoder:
@@ -225,7 +238,9 @@ def decode(rows: DataFrame, ids: Column, path: str) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = pa.array([_encoder(path).decode(i or ()) for i in batch.column(0).to_pylist()], pa.string())
+            none = np.zeros(0, np.int32)
+            listed = (i.values.to_numpy() if i.is_valid else none for i in batch.column(0))
+            texts = pa.array([_encoder(path).decode(i) for i in listed], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], names=[*batch.schema.names[1:], "decoded"])
 
     return given.mapInArrow(add, schema)

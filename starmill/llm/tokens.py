@@ -54,6 +54,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("Aa") == "aa"
         self.found: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -65,13 +66,19 @@ class WordTokenizer:
             yield b"".join(map(self.found.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        # A word with a mark at its end is the word and the mark.
-        parts = {w: (w[:-1], w[-1]) for w in words if w[-1:] in (".", ",") and _is_letters(w[:-1])}
+        # A word of letters with a mark at its end is the word and the mark; its case may not matter.
+        parts = {}
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if _is_letters(stem):
+                base = stem.lower() if self.lowers and "Σ" not in stem else stem
+                if base != word:
+                    parts[word] = base, mark
         new = list({p for pair in parts.values() for p in pair}.union(words.difference(parts)).difference(self.found))
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.found[word] = packed(encoding.ids)
-        for word, (stem, mark) in parts.items():
-            self.found[word] = self.found[stem] + self.found[mark]
+        for word, (base, mark) in parts.items():
+            self.found[word] = self.found[base] + self.found[mark]
 
 
 def pieces(rows: DataFrame, id_column: str, text: Column, path: str, end_id: int, capacity: int) -> DataFrame:
