@@ -62,7 +62,9 @@ def duplicates(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
-    return keyed.join(groups, "hash", "left").select(
+    # Texts without a hash get a key of their own, or they would all meet in one task.
+    own_key = F.coalesce("hash", F.col("id").cast("string"))
+    return keyed.withColumn("hash", own_key).join(groups, "hash", "left").select(
         *[F.col("row").getField(c).alias(c) for c in names],
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

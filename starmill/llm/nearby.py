@@ -11,14 +11,17 @@ meets with the wanted probability.  A node that stays large holds sets that are
 alike; it is compared exhaustively as well, in blocks.
 
 The comparison of sketches proposes links, and the full sets confirm them.
-Texts that a chain of confirmed links joins form a component, so of the links
-in a node only those are needed that join its members.
+Texts that a chain of confirmed links joins form a component, so most links in
+a group of copies are redundant.  First only the most similar pairs are
+confirmed that would join a node's members.  Then all pairs are that may still
+join members of different components.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,12 +134,8 @@ def _meeting_chance(threshold: float, levels: int) -> float:
     return chance
 
 
-def joining_links(bits: np.ndarray, sizes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """Pairs of a node's members to confirm, enough to join all that belong together.
-
-    Pairs well above the threshold join members at once, one pair per member
-    that is joined.  Pairs near it are all kept between members that aren't.
-    """
+def possible_links(bits: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The similarity of all pairs of a node's members by their sketches, and which may reach the threshold."""
     words = bits.view(np.uint64)
     n, width = len(words), bits.shape[1] * 8
     error = DEVIATIONS * 2 * math.sqrt((1 + threshold) * (1 - threshold) / 4 / width)
@@ -146,26 +145,34 @@ def joining_links(bits: np.ndarray, sizes: np.ndarray, threshold: float) -> list
         similar[k : k + 128] = 1 - 2 * apart / width
     ratio = np.minimum(sizes[:, None], sizes[None, :]) / np.maximum(sizes[:, None], sizes[None, :])
     possible = (similar >= threshold - error) & (ratio >= threshold - 1e-9)
-    if possible.sum() == n:
-        return []
-    sure = possible & (similar >= threshold + error)
-    group, links = np.full(n, -1), []
-    for start in range(n):
-        if group[start] >= 0:
-            continue
-        group[start], waiting = start, [start]
-        while waiting:
-            member = waiting.pop()
-            for new in np.flatnonzero(sure[member] & (group < 0)).tolist():
-                group[new] = start
-                links.append((member, new))
-                waiting.append(new)
-    unsure = np.triu(possible & ~sure & (group[:, None] != group[None, :]), 1)
-    return links + list(map(tuple, np.argwhere(unsure).tolist()))
+    np.fill_diagonal(possible, False)
+    return similar, possible
+
+
+def most_similar_links(similar: np.ndarray, possible: np.ndarray) -> list[tuple[int, int]]:
+    """The fewest links that join all members whom possible links join, the most similar ones first."""
+    members = np.flatnonzero(possible.any(axis=1))
+    weight = np.where(possible, similar, -np.inf)[np.ix_(members, members)]
+    outside, links = np.ones(len(members), bool), []
+    best, source = np.full(len(members), -np.inf), np.zeros(len(members), int)
+    for _ in members:
+        new = int(np.argmax(np.where(outside, best, -np.inf)))
+        if outside[new] and best[new] > -np.inf:
+            links.append((int(members[source[new]]), int(members[new])))
+        else:
+            new = int(np.argmax(outside))
+        outside[new] = False
+        closer = weight[new] > best
+        best[closer], source[closer] = weight[new][closer], new
+    return links
 
 
 def _candidates(leaves: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Pairs (a, b) to confirm, from members grouped by ``keys``; a group is bounded."""
+    """Pairs (a, b) to confirm, from members grouped by ``keys``; a group is bounded.
+
+    If members have a ``part``, all possible pairs of different parts are
+    returned, or else the pairs that suffice to join the members.
+    """
     kind = leaves.schema["id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,9 +202,17 @@ def _candidates(leaves: DataFrame, keys: list[str], threshold: float) -> DataFra
             return
         bits = _matrix(table.column("bits"), POSITIONS // 8)
         sizes = table.column("n_shingles").to_numpy()
+        parts = table.column("part").to_numpy() if "part" in table.column_names else None
         left, right = [], []
         for low, high in zip(starts[some].tolist(), ends[some].tolist()):
-            for a, b in joining_links(bits[low:high], sizes[low:high], threshold):
+            if parts is not None and (parts[low:high] == parts[low]).all():
+                continue
+            similar, possible = possible_links(bits[low:high], sizes[low:high], threshold)
+            if parts is None:
+                pairs = most_similar_links(similar, possible) if possible.any() else []
+            else:
+                pairs = np.argwhere(np.triu(possible & (parts[low:high, None] != parts[None, low:high]))).tolist()
+            for a, b in pairs:
                 left.append(low + a)
                 right.append(low + b)
         ids = table.column("id").combine_chunks()
@@ -251,9 +266,18 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     profiles = written(_profiles(rows, id_column, text, shingle_words), "profiles")
     same = profiles.where("n_shingles > 0").groupBy("n_shingles", "digest")
     sets = written(same.agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "sets")
-    links = _links(sets, threshold, recall)
-    links = written(links.distinct(), "candidates")
-    linked = connected_components(_confirmed(links, rows, id_column, text, shingle_words, percent))
+    leaves = _leaves(sets, threshold, recall)
+
+    def confirmed(groups: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+        pairs = reduce(DataFrame.unionByName, [_candidates(members, keys, threshold) for members, keys in groups])
+        pairs = written(pairs.distinct(), "candidates")
+        return written(_confirmed(pairs, rows, id_column, text, shingle_words, percent), "confirmed")
+
+    first_links = confirmed(leaves)
+    parts = connected_components(first_links)
+    part = F.xxhash64(F.coalesce("component", "id")).alias("part")
+    apart = [(members.join(parts, "id", "left").select(*members.columns, part), keys) for members, keys in leaves]
+    linked = connected_components(first_links.unionByName(confirmed(apart)))
     first = sets.select("n_shingles", "digest", F.col("id").alias("first"))
     return (
         profiles.select("id", "n_shingles", "digest")
@@ -263,24 +287,21 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     )
 
 
-def _links(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs of sets that share a small node of a tree and have similar sketches."""
+def _leaves(sets: DataFrame, threshold: float, recall: float) -> list[tuple[DataFrame, list[str]]]:
+    """Members of the trees' small nodes, and of blocks of those that stay large, with the columns that group them."""
     levels = max(1, math.ceil(math.log(max(2, sets.count() / NODE_SETS), 256)))
     trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(threshold, levels + 1)))
     members = written(_grown(sets, threshold, levels, trees), "nodes")
     found = []
     for level in range(EXTRA_LEVELS + 1):
         sizes = written(members.groupBy("node").count().where(F.col("count") > NODE_SETS), "node-sizes")
-        found.append(_candidates(members.join(sizes, "node", "left_anti"), ["node"], threshold))
+        found.append((members.join(sizes, "node", "left_anti"), ["node"]))
         if sizes.isEmpty():
             break
         large = members.join(sizes, "node", "left_semi")
         if level == EXTRA_LEVELS:
-            found.append(_candidates(_in_blocks(large, sizes), ["node", "low", "high"], threshold))
+            found.append((_in_blocks(large, sizes), ["node", "low", "high"]))
             break
         deeper = large.select("node", "id").join(sets, "id")
         members = written(_grown(deeper, threshold, 1, None), "nodes")
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+    return found
