@@ -70,35 +70,18 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-# Above this many rows, validity is rebuilt without a per-key window, so a
-# key with very many versions cannot fill one task.
-DISTRIBUTED_LEAD_MIN_ROWS = 5_000_000
-
-
 def close_validity(
-    df: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    tiebreak: Sequence[str] = (),
-    *,
-    distributed_min_rows: int | None = DISTRIBUTED_LEAD_MIN_ROWS,
+    df: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: Sequence[str] = (), *, partitions: int | None = None
 ) -> DataFrame:
-    """Rebuild validity ends: the next version's start minus one day, NULL for
+    """Rebuild validity ends: the day before the next version's start, NULL for
     the last version of each key (NULL keys form one group).  The source end
-    date is discarded.  Versions are ordered by start, NULL first.
-
-    A table of fewer than ``distributed_min_rows`` rows uses one window per
-    key (no key can hold more rows than that); a larger one, or any table
-    when the bound is 0, uses :func:`distributed_lead`.  ``None`` always
-    uses the window.
+    date is discarded.  Versions are ordered by their full start time, NULL
+    first.  A key with very many versions doesn't fill one task; see
+    :func:`distributed_lead`, also for ``partitions``.
     """
     order = [F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    if distributed_min_rows is not None and (distributed_min_rows == 0 or df.count() >= distributed_min_rows):
-        led = distributed_lead(df, keys, order, start, "_next_start")
-        return led.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    led = distributed_lead(df, keys, order, start, "_next_start", partitions=partitions)
+    return led.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 
 def parse_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:

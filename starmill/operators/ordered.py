@@ -49,7 +49,8 @@ def distributed_lead(
     ).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
 
-    local = staged.withColumn(name, F.lead(value).over(Window.partitionBy("_part", *keys).orderBy("_row")))
+    # A struct tells a next row without a value from no next row.
+    local = staged.withColumn("_led", F.lead(F.struct(F.col(value).alias("v"))).over(Window.partitionBy("_part", *keys).orderBy("_row")))
     firsts = staged.groupBy("_part").agg(F.min_by(F.struct(*[F.col(k) for k in keys], F.col(value).alias("_v")), F.col("_row")).alias("_first"))
     following = firsts.select(
         "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_next")
@@ -60,6 +61,6 @@ def distributed_lead(
         same_key = cond if same_key is None else same_key & cond
     patched = local.join(F.broadcast(following), "_part", "left").select(
         *[F.col(f"`{c}`") for c in cols],
-        F.when(F.col(name).isNotNull(), F.col(name)).when(same_key, F.col("_next._v")).alias(name),
+        F.when(F.col("_led").isNotNull(), F.col("_led.v")).when(same_key, F.col("_next._v")).alias(name),
     )
     return patched

@@ -8,6 +8,7 @@ row-wise projections that stay inside the scan's code-generated stage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +75,9 @@ def clean_products(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     Validity is rebuilt per full raw key before the key is split, so a
     product number sold under two category prefixes keeps two open versions.
     """
-    dated = df.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
-    rebuilt = close_validity(dated, ["prd_key"], "prd_start_dt", "prd_end_dt", tiebreak=["prd_id", "prd_nm", "prd_cost", "prd_line"])
-    cleaned = split_key(rebuilt, "prd_key", "cat_id")
+    rebuilt = close_validity(df, ["prd_key"], "prd_start_dt", "prd_end_dt", tiebreak=["prd_id", "prd_nm", "prd_cost", "prd_line"])
+    dated = rebuilt.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
+    cleaned = split_key(dated, "prd_key", "cat_id")
     cleaned = fill_missing(cleaned, {"prd_cost": 0})
     cleaned = standardize_codes(cleaned, "prd_line", PRODUCT_LINE_CODES, UNKNOWN)
     return stamp_load_time(cleaned.withColumn("prd_id", F.col("prd_id").cast("long")), loaded_at).select(*_names("crm_prd_info"))
@@ -132,13 +133,22 @@ def _names(table: str) -> list[str]:
     return [f.name for f in SILVER_SCHEMAS[table].fields]
 
 
-def clean_all(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """All six silver tables, keyed by their bronze names, with one load time."""
+def cleaners(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime) -> dict[str, Callable[[], DataFrame]]:
+    """What cleans each of the six tables, keyed by its bronze name, with one load time.
+
+    Cleaning products writes a table of its own, so nothing starts until a
+    cleaner is called.
+    """
     return {
-        "crm_cust_info": clean_customers(bronze["crm_cust_info"], loaded_at),
-        "crm_prd_info": clean_products(bronze["crm_prd_info"], loaded_at),
-        "crm_sales_details": clean_sales(bronze["crm_sales_details"], loaded_at),
-        "erp_cust_az12": clean_demographics(bronze["erp_cust_az12"], as_of, loaded_at),
-        "erp_loc_a101": clean_locations(bronze["erp_loc_a101"], loaded_at),
-        "erp_px_cat_g1v2": clean_categories(bronze["erp_px_cat_g1v2"], loaded_at),
+        "crm_cust_info": lambda: clean_customers(bronze["crm_cust_info"], loaded_at),
+        "crm_prd_info": lambda: clean_products(bronze["crm_prd_info"], loaded_at),
+        "crm_sales_details": lambda: clean_sales(bronze["crm_sales_details"], loaded_at),
+        "erp_cust_az12": lambda: clean_demographics(bronze["erp_cust_az12"], as_of, loaded_at),
+        "erp_loc_a101": lambda: clean_locations(bronze["erp_loc_a101"], loaded_at),
+        "erp_px_cat_g1v2": lambda: clean_categories(bronze["erp_px_cat_g1v2"], loaded_at),
     }
+
+
+def clean_all(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime) -> dict[str, DataFrame]:
+    """All six silver tables, keyed by their bronze names, with one load time."""
+    return {table: clean() for table, clean in cleaners(bronze, as_of, loaded_at).items()}

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.schemas import BRONZE_SCHEMAS
 
+# A file is new if the stream hasn't read it, however old its date; Spark's default skips those a week older than the newest.
+OLDEST_FILE = "36500d"
+
 
 def extract_stream(spark: SparkSession, table: str, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one extract's rows, read with its declared bronze schema.
@@ -13,7 +16,7 @@ def extract_stream(spark: SparkSession, table: str, landing: str, fmt: str = "pa
     ``landing`` is a folder (or glob) the extract files arrive in.  CSV files
     have one header row and keep padding, as the batch loader reads them.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMAS[table])
+    reader = spark.readStream.schema(BRONZE_SCHEMAS[table]).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":

@@ -103,6 +103,9 @@ def test_product_report_segments_and_mean_unit_price(spark):
     assert two_lines["avg_selling_price"] == Decimal("15.00")
     third = reports.product_report(fact(spark, [("o1", 9, 1, d, 1, 3, 1), ("o2", 9, 1, d, 2, 3, 1)]), prods, AS_OF).first()
     assert third["avg_selling_price"] == Decimal("0.50")
+    # Three thirds and a fiftieth over four lines are 0.255 exactly.
+    half_a_cent = [("o1", 9, 1, d, 1, 3, 1)] * 3 + [("o2", 9, 1, d, 1, 50, 1)]
+    assert reports.product_report(fact(spark, half_a_cent), prods, AS_OF).first()["avg_selling_price"] == Decimal("0.26")
 
 
 def test_top_groups_include_the_unmatched_group(spark):

@@ -87,3 +87,17 @@ def test_compaction_keeps_the_current_customers(spark, odd_dir, scratch):
     after = spark_rows(streaming.current_customers(spark, target).drop("dwh_create_date"))
     expected = spark_rows(jobs.clean_customers(spark, odd_dir).drop("dwh_create_date"))
     assert not diff(before, expected) and not diff(after, expected)
+
+
+def test_a_file_dated_long_ago_is_read_when_it_arrives_late(spark, odd_dir, scratch):
+    sales = read_sources(spark, odd_dir)["crm_sales_details"]
+    landing, target, checkpoint = (os.path.join(scratch, d) for d in ("landing", "silver", "checkpoint"))
+    os.makedirs(landing)
+    arrive(sales.limit(5), landing, "new")
+    streaming.start_sales_ingest(spark, f"{landing}/*", target, checkpoint).awaitTermination()
+    arrive(sales.limit(7), landing, "old")
+    for folder, _, files in os.walk(os.path.join(landing, "old")):
+        for name in files:
+            os.utime(os.path.join(folder, name), (1e9, 1e9))
+    streaming.start_sales_ingest(spark, f"{landing}/*", target, checkpoint).awaitTermination()
+    assert spark.read.parquet(target).count() == 12
