@@ -14,7 +14,8 @@ The comparison of sketches proposes links, and the full sets confirm them.
 Texts that a chain of confirmed links joins form a component, so most links in
 a group of copies are redundant.  First only the most similar pairs are
 confirmed that would join a node's members.  Then all pairs are that may still
-join members of different components.
+join members of different components.  Their number grows with the square of a
+group whose members come close to the threshold without reaching it.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 Texts are handled as UTF-8 bytes.  A word is a maximal run of bytes other
 than ASCII white space, with A-Z lower-cased; on request, runs of ASCII
-punctuation are words of their own.  All words of a batch are
-hashed at once: with ``H`` the running sum of ``byte * P**position`` modulo
+punctuation are words of their own.  All words of a batch are hashed at once: with ``H`` the running sum of ``byte * P**position`` modulo
 2**64, the difference of ``H`` at a word's ends, divided by ``P**start`` (P is
 odd, so it has an inverse), depends on the word alone.
 """
@@ -60,8 +59,9 @@ def word_hashes(texts: Sequence[str | None], marks: bool = False) -> tuple[np.nd
     """Hashes of all words of ``texts`` in order, and where each text's begin.
 
     The second array has one more entry than there are texts.  Null counts as
-    empty.  ``marks`` sets punctuation apart.  Long batches are worked through in pieces of about ``CHUNK_BYTES``
-    that end between words, so memory follows the piece and the output.
+    empty.  ``marks`` sets punctuation apart.  Long batches are worked through
+    in pieces of about ``CHUNK_BYTES`` that end between words, so memory
+    follows the piece and the output.
     """
     joined = "\n".join(t or "" for t in texts).encode("utf-8", "surrogatepass")
     lengths = np.fromiter((len(t.encode("utf-8", "surrogatepass")) if t else 0 for t in texts), np.int64, len(texts))
