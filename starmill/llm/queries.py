@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, covertree, exact, labels, nearby, packing, quality, sharding, tokens, toxicity, warc
+from starmill.llm import bpe, covertree, exact, labels, licences, nearby, packing, quality, sharding, tokens, toxicity, warc
 from starmill.sources.scratch import new_scratch_dir
 
 SHARDS = 8
@@ -124,3 +124,9 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
+
+
+def licence_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line of a document that is a licence notice, with the licence it names."""
+    found = licences.licence_notices(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"))
+    return found.select(F.col("id").alias("doc_id"), "line", "licence", "dice")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, covertree, exact, nearby, packing, quality, sharding, tokens, toxicity, warc
+from starmill.llm import bpe, covertree, exact, licences, nearby, packing, quality, sharding, tokens, toxicity, warc
 from starmill.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " ", "a", "A a", "a  a\n", "the same text " * 3, "the same text " * 3, "x" * 50_000, "é漢字 😀 \x1c .,", None]
@@ -199,3 +199,11 @@ def test_quality_of_unseen_texts(spark, texts):
     assert share_right(quality.quality_scores(df.where("id >= 400"), F.col("text"), weights)) >= 0.95
     untrained = quality.train(empty(df))
     assert quality.quality_scores(texts, F.col("text"), untrained).where("score = 0.5").count() == len(ODD_TEXTS)
+
+
+def test_licence_notices(spark, texts):
+    lines = ["plain words here", "  released under the MIT licence! Released under the MIT License.", "RELEASED under the mit   License", "Licensed under CC BY-NC 4.0."]
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, "word " * 5000)], "doc_id long, text string")
+    got = {(r["id"], r["line"]): (r["licence"], r["dice"]) for r in licences.licence_notices(df, "doc_id", F.col("text")).collect()}
+    assert got == {(1, 1): ("MIT", 0.8), (1, 2): ("MIT", 1.0), (1, 3): ("CC-BY-NC-4.0", 1.0)}
+    assert licences.licence_notices(texts, "doc_id", F.col("text")).count() == 0
