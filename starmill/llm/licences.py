@@ -29,11 +29,10 @@ NOTICES = {
 LEAST_DICE = 0.8
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-
-
-_PAIRS = "array_distinct(transform(slice(words, 2, size(words)), (word, k) -> concat(words[k], ' ', word)))"
+def _pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words of a text."""
+    normal = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return F.array_distinct(F.regexp_extract_all(normal, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), F.lit(1)))
 
 
 def licence_notices(
@@ -46,14 +45,12 @@ def licence_notices(
     need two words or more.  Ids are unique and not null.
     """
     known = rows.sparkSession.createDataFrame(sorted(templates.items()), "licence string, notice string")
-    known = known.withColumn("words", _words(F.col("notice"))).withColumn("pairs", F.expr(_PAIRS))
+    known = known.withColumn("pairs", _pairs(F.col("notice")))
     known = known.select("licence", F.size("pairs").alias("known_size"), F.explode("pairs").alias("pair"))
     largest = max((len(notice.split()) * 2 for notice in templates.values()), default=0) * (2 - least) / least
     lines = rows.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
     pairs = (
-        lines.withColumn("words", _words(F.col("content")))
-        .where("size(words) > 1")
-        .withColumn("pairs", F.expr(_PAIRS))
+        lines.withColumn("pairs", _pairs(F.col("content")))
         .where(F.size("pairs") <= largest)
         .select("id", "line", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
     )
