@@ -13,9 +13,10 @@ alike; it is compared exhaustively as well, in blocks.
 The comparison of sketches proposes links, and the full sets confirm them.
 Texts that a chain of confirmed links joins form a component, so most links in
 a group of copies are redundant.  First only the most similar pairs are
-confirmed that would join a node's members.  Then all pairs are that may still
-join members of different components.  Their number grows with the square of a
-group whose members come close to the threshold without reaching it.
+confirmed that would join a node's members.  Members that may still be linked
+to another component then meet again in their nodes, with their full sets, and
+each node returns no more links than it takes to join them.  So what is written
+and shuffled grows with the number of members, not with that of their pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ POSITIONS = 256
 # Sets in a node that are compared without further branching, and in a block of a node that stays large.
 NODE_SETS = 256
 BLOCK_SETS = 1024
+# Long texts count as several sets: one for each so many shingles of a node.  This bounds a node's memory.
+SET_SHINGLES = 4096
+# Shingles that more of a node's members share are counted by a matrix product, the others pair by pair.
+RARE = 32
 # Levels that a tree may grow beyond those its size calls for.
 EXTRA_LEVELS = 4
 RECALL = 0.999
@@ -168,69 +173,135 @@ def most_similar_links(similar: np.ndarray, possible: np.ndarray) -> list[tuple[
     return links
 
 
-def _candidates(leaves: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Pairs (a, b) to confirm, from members grouped by ``keys``; a group is bounded.
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the given sets have in common."""
+    owners = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    times = np.diff(np.append(starts, len(values)))
+    shared = np.zeros((len(sets), len(sets)))
+    rare = np.repeat(times <= RARE, times)
+    rare_values, rare_owners = values[rare], owners[rare]
+    for apart in range(1, RARE):
+        same = np.flatnonzero(rare_values[apart:] == rare_values[:-apart])
+        if not len(same):
+            break
+        pairs = rare_owners[same] * len(sets) + rare_owners[same + apart]
+        shared += np.bincount(pairs, minlength=len(sets) ** 2).reshape(shared.shape)
+    shared += shared.T
+    common = np.flatnonzero(times > RARE)
+    for low in range(0, len(common), 1024):
+        some = common[low : low + 1024]
+        held = np.zeros((len(sets), len(some)), np.float32)
+        for column, value in enumerate(some):
+            held[owners[starts[value] : starts[value] + times[value]], column] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Tables of whole groups from rows in order of ``group``, and where each group of two or more lies."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        groups = table.column("group").to_numpy()
+        starts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist()]
+        yield table, [(low, high) for low, high in zip(starts[:-1], starts[1:]) if high - low > 1]
+        rest = table.slice(starts[-1])
+    if rest is not None and rest.num_rows > 1:
+        yield rest, [(0, rest.num_rows)]
+
+
+def _links(table: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    ids = table.column("id").combine_chunks()
+    ends = [ids.take(pa.array([link[k] for link in links], pa.int64())) for k in (0, 1)]
+    return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+
+def _together(members: DataFrame) -> DataFrame:
+    return members.repartition("group").sortWithinPartitions("group")
+
+
+def _candidates(leaves: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that suffice to join each group's members, if they are confirmed."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in _whole_groups(batches):
+            if not groups:
+                continue
+            bits, sizes = _matrix(table.column("bits"), POSITIONS // 8), table.column("n_shingles").to_numpy()
+            links = []
+            for low, high in groups:
+                similar, possible = possible_links(bits[low:high], sizes[low:high], threshold)
+                if possible.any():
+                    links += [(low + a, low + b) for a, b in most_similar_links(similar, possible)]
+            yield _links(table, links)
 
-    If members have a ``part``, all possible pairs of different parts are
-    returned, or else the pairs that suffice to join the members.
-    """
     kind = leaves.schema["id"].dataType.simpleString()
+    pairs = _together(leaves).mapInArrow(compare, f"a {kind}, b {kind}")
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _undecided(leaves: DataFrame, threshold: float) -> DataFrame:
+    """The members that may be linked to one of their group with another ``part``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from _compared(table := pa.concat_tables([rest, table]) if rest is not None else table, last=False)
-            rest = table.slice(_starts(table)[-1])
-        if rest is not None:
-            yield from _compared(rest, last=True)
-
-    def _starts(table: pa.Table) -> np.ndarray:
-        new = np.zeros(table.num_rows, bool)
-        new[0] = True
-        for key in keys:
-            values = table.column(key).to_numpy()
-            new[1:] |= values[1:] != values[:-1]
-        return np.flatnonzero(new)
-
-    def _compared(table: pa.Table, last: bool) -> Iterator[pa.RecordBatch]:
-        starts = _starts(table)
-        ends = np.append(starts[1:], table.num_rows)
-        if not last:
-            starts, ends = starts[:-1], ends[:-1]
-        some = np.flatnonzero(ends - starts > 1)
-        if not len(some):
-            return
-        bits = _matrix(table.column("bits"), POSITIONS // 8)
-        sizes = table.column("n_shingles").to_numpy()
-        parts = table.column("part").to_numpy() if "part" in table.column_names else None
-        left, right = [], []
-        for low, high in zip(starts[some].tolist(), ends[some].tolist()):
-            if parts is not None and (parts[low:high] == parts[low]).all():
+        for table, groups in _whole_groups(batches):
+            parts = table.column("part").to_numpy()
+            groups = [(low, high) for low, high in groups if (parts[low:high] != parts[low]).any()]
+            if not groups:
                 continue
-            similar, possible = possible_links(bits[low:high], sizes[low:high], threshold)
-            if parts is None:
-                pairs = most_similar_links(similar, possible) if possible.any() else []
-            else:
-                pairs = np.argwhere(np.triu(possible & (parts[low:high, None] != parts[None, low:high]))).tolist()
-            for a, b in pairs:
-                left.append(low + a)
-                right.append(low + b)
-        ids = table.column("id").combine_chunks()
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(left, pa.int64())), ids.take(pa.array(right, pa.int64()))], names=["a", "b"])
+            bits, sizes = _matrix(table.column("bits"), POSITIONS // 8), table.column("n_shingles").to_numpy()
+            open_ = np.zeros(table.num_rows, bool)
+            for low, high in groups:
+                _, possible = possible_links(bits[low:high], sizes[low:high], threshold)
+                open_[low:high] = (possible & (parts[low:high, None] != parts[None, low:high])).any(axis=1)
+            yield from table.select(["group", "id", "part"]).filter(pa.array(open_)).to_batches()
+
+    kind = leaves.schema["id"].dataType.simpleString()
+    return _together(leaves).mapInArrow(compare, f"group long, id {kind}, part long")
+
 
-    dealt = leaves.repartition(*keys).sortWithinPartitions(*keys)
-    pairs = dealt.mapInArrow(compare, f"a {kind}, b {kind}")
-    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _joining_links(undecided: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between parts, by full sets: as few as join the members that a group's links join."""
+    texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text")).join(undecided.select("id").distinct(), "id", "left_semi")
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, begins = word_hashes(batch.column("text").to_pylist())
+            sets = [shingle_hashes(words[low:high], shingle_words).tobytes() for low, high in zip(begins[:-1], begins[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in _whole_groups(batches):
+            parts, links = table.column("part").to_numpy(), []
+            for low, high in groups:
+                sets = [np.frombuffer(found, np.uint64) for found in table.column("shingles").slice(low, high - low).to_pylist()]
+                sizes = np.array([len(found) for found in sets])
+                shared = shared_shingles(sets)
+                total = sizes[:, None] + sizes[None, :] - shared
+                linked = (100 * shared >= percent * total) & (parts[low:high, None] != parts[None, low:high])
+                if linked.any():
+                    links += [(low + a, low + b) for a, b in most_similar_links(shared / total, linked)]
+            yield _links(table, links)
+
+    shingles = written(texts.mapInArrow(shingle, f"id {kind}, shingles binary"), "shingles")
+    return _together(undecided.join(shingles, "id")).mapInArrow(link, f"a {kind}, b {kind}")
 
 
 def _in_blocks(large: DataFrame, sizes: DataFrame) -> DataFrame:
     """Members of large nodes, once for each pair of blocks in which theirs takes part."""
-    blocks = sizes.select("node", F.ceil(F.col("count") / BLOCK_SETS).cast("int").alias("blocks"))
+    blocks = sizes.select("node", F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("blocks"))
     own = large.join(blocks, "node").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    return own.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "n_shingles", "bits"
-    )
+    both = own.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    group = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+    return both.select(group.alias("group"), "id", "n_shingles", "bits")
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
@@ -268,17 +339,13 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     same = profiles.where("n_shingles > 0").groupBy("n_shingles", "digest")
     sets = written(same.agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "sets")
     leaves = _leaves(sets, threshold, recall)
-
-    def confirmed(groups: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-        pairs = reduce(DataFrame.unionByName, [_candidates(members, keys, threshold) for members, keys in groups])
-        pairs = written(pairs.distinct(), "candidates")
-        return written(_confirmed(pairs, rows, id_column, text, shingle_words, percent), "confirmed")
-
-    first_links = confirmed(leaves)
-    parts = connected_components(first_links)
+    pairs = written(_candidates(leaves, threshold), "candidates")
+    links = written(_confirmed(pairs, rows, id_column, text, shingle_words, percent), "confirmed")
     part = F.xxhash64(F.coalesce("component", "id")).alias("part")
-    apart = [(members.join(parts, "id", "left").select(*members.columns, part), keys) for members, keys in leaves]
-    linked = connected_components(first_links.unionByName(confirmed(apart)))
+    parted = leaves.join(connected_components(links), "id", "left").select(*leaves.columns, part)
+    undecided = written(_undecided(parted, threshold), "undecided")
+    joining = written(_joining_links(undecided, rows, id_column, text, shingle_words, percent), "joining")
+    linked = connected_components(links.unionByName(joining))
     first = sets.select("n_shingles", "digest", F.col("id").alias("first"))
     return (
         profiles.select("id", "n_shingles", "digest")
@@ -288,21 +355,23 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     )
 
 
-def _leaves(sets: DataFrame, threshold: float, recall: float) -> list[tuple[DataFrame, list[str]]]:
-    """Members of the trees' small nodes, and of blocks of those that stay large, with the columns that group them."""
+def _leaves(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Members of the trees' small nodes, and of blocks of those that stay large, each with its ``group``."""
     levels = max(1, math.ceil(math.log(max(2, sets.count() / NODE_SETS), 256)))
     trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(threshold, levels + 1)))
     members = written(_grown(sets, threshold, levels, trees), "nodes")
     found = []
+    size = F.greatest(F.count("*"), F.sum("n_shingles") / SET_SHINGLES).alias("sets")
     for level in range(EXTRA_LEVELS + 1):
-        sizes = written(members.groupBy("node").count().where(F.col("count") > NODE_SETS), "node-sizes")
-        found.append((members.join(sizes, "node", "left_anti"), ["node"]))
+        sizes = written(members.groupBy("node").agg(size).where(F.col("sets") > NODE_SETS), "node-sizes")
+        small = members.join(sizes, "node", "left_anti")
+        found.append(small.select(F.col("node").alias("group"), "id", "n_shingles", "bits"))
         if sizes.isEmpty():
             break
         large = members.join(sizes, "node", "left_semi")
         if level == EXTRA_LEVELS:
-            found.append((_in_blocks(large, sizes), ["node", "low", "high"]))
+            found.append(_in_blocks(large, sizes))
             break
         deeper = large.select("node", "id").join(sets, "id")
         members = written(_grown(deeper, threshold, 1, None), "nodes")
-    return found
+    return reduce(DataFrame.unionByName, found)
