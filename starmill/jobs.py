@@ -4,7 +4,7 @@
 ``crm_sales_details``, ``erp_cust_az12``, ``erp_loc_a101``,
 ``erp_px_cat_g1v2``) as Parquet, typed as the bronze layer declares.
 Silver jobs clean them lazily; gold, analytic and report jobs share the
-star that :func:`starmill.plans.build.layers` writes once per session, so all
+tables that :func:`starmill.plans.build.layers` writes on first use, so all
 of a session's answers use the same surrogate keys.  ``as_of`` defaults to
 the run date.
 """
@@ -445,6 +445,18 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     return pipeline.full_refresh(spark, source_dir, warehouse or default_warehouse(spark, source_dir), as_of, fmt)
 
 
+def load_audit(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load history of a warehouse: each table's rows, time and errors, and each load's duration.
+
+    Without ``warehouse``, a new one is loaded in full and its silver layer once more.
+    """
+    if warehouse is None:
+        warehouse = new_scratch_dir(spark, "warehouse")
+        pipeline.full_refresh(spark, source_dir, warehouse)
+        pipeline.load_silver(spark, warehouse)
+    return pipeline.load_audit(spark, warehouse)
+
+
 # Streaming ----------------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ customer may carry a large share of the sales lines).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from starmill.operators.keys import assign_surrogate_key, current_versions, pref
 from starmill.sources.concurrent import run_concurrently
 from starmill.sources.extracts import spread
 
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+
 # Total orders behind the surrogate keys: the business order first, then
 # every other column, so reruns over the same input give the same keys.
 CUSTOMER_KEY_ORDER = (
@@ -138,63 +141,57 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 @dataclass(frozen=True)
 class Star:
-    """The three gold tables of one run, read from where they were written."""
+    """The gold tables by name, which share their surrogate keys."""
+
+    tables: Mapping[str, DataFrame]
 
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    location: str
+    @property
+    def customers(self) -> DataFrame:
+        return self.tables["dim_customers"]
 
+    @property
+    def products(self) -> DataFrame:
+        return self.tables["dim_products"]
 
-def _write_parquet(df: DataFrame, path: str) -> str:
-    df.write.parquet(path)
-    return path
+    @property
+    def sales(self) -> DataFrame:
+        return self.tables["fact_sales"]
 
 
-def write_star(silver: dict[str, DataFrame], target_dir: str, write=None) -> dict[str, str]:
-    """Build the star from silver tables and write it under ``target_dir``.
+def write_star(silver: Mapping[str, DataFrame], target_dir: str, write: Callable[[Callable[[], DataFrame], str], str]) -> dict[str, str]:
+    """Build the star from silver tables, with intermediate tables under ``target_dir``.
 
     Returns the folder of each gold table.  The two dimensions are written
     first (as concurrent jobs); the fact is joined to the written
     dimensions, so its keys are theirs.
-    ``write(df, name, path)`` stores one table and returns its folder
-    (default: plain Parquet at ``path``); the pipeline passes one that also
-    times and counts the write.
+    ``write(build, name)`` calls ``build`` for a table's rows, stores them and
+    returns their folder.  Keys are assigned in ``build``, so that the time
+    it takes and its failures are the table's.
     """
     spark = silver["crm_sales_details"].sparkSession
-    write = write or (lambda df, name, path: _write_parquet(df, path))
     customers_path, products_path = run_concurrently(
         [
             lambda: write(
-                dim_customers(
+                lambda: dim_customers(
                     silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"],
                     stage_dir=os.path.join(target_dir, "_stage_customers"),
                 ),
                 "dim_customers",
-                os.path.join(target_dir, "dim_customers"),
             ),
             lambda: write(
-                dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")),
+                lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], stage_dir=os.path.join(target_dir, "_stage_products")),
                 "dim_products",
-                os.path.join(target_dir, "dim_products"),
             ),
         ]
     )
     customers = spark.read.parquet(customers_path)
     products = spark.read.parquet(products_path)
-    fact_path = write(
-        fact_sales(spread(silver["crm_sales_details"]), products, customers), "fact_sales", os.path.join(target_dir, "fact_sales")
-    )
+    fact_path = write(lambda: fact_sales(spread(silver["crm_sales_details"]), products, customers), "fact_sales")
     return {"dim_customers": customers_path, "dim_products": products_path, "fact_sales": fact_path}
 
 
-def read_star(spark: SparkSession, paths: dict[str, str], location: str) -> Star:
-    return Star(
-        customers=spark.read.parquet(paths["dim_customers"]),
-        products=spark.read.parquet(paths["dim_products"]),
-        sales=spark.read.parquet(paths["fact_sales"]),
-        location=location,
-    )
+def read_star(spark: SparkSession, paths: dict[str, str]) -> Star:
+    return Star({name: spark.read.parquet(paths[name]) for name in GOLD_TABLES})
 
 
 # Reference SQL --------------------------------------------------------------

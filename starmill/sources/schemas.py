@@ -178,6 +178,9 @@ AUDIT_SCHEMA = _schema(
     field("error_message", StringType()),
 )
 
+# What the warehouse keeps of each audit row.
+LOAD_HISTORY_SCHEMA = _schema(*AUDIT_SCHEMA.fields, field("run_id", StringType()), field("load_duration_seconds", LongType()))
+
 COMMIT_SCHEMA = _schema(
     field("layer", StringType()),
     field("run_id", StringType()),

@@ -55,7 +55,9 @@ def test_full_refresh_is_repeatable(spark, small_dir, scratch):
     assert spark.table("customer_report").count() > 0 and spark.table("product_report").count() > 0
     assert spark.table("gold.fact_sales").count() == store.read("gold", "fact_sales").count()
     assert spark.table("silver.crm_cust_info").count() == store.read("silver", "crm_cust_info").count()
-    assert pipeline.load_audit(spark, warehouse).count() == 30
+    history = pipeline.load_audit(spark, warehouse).collect()
+    assert sorted({(r["layer"], r["load_number"]) for r in history}) == [(layer, n) for layer in ("bronze", "gold", "silver") for n in (1, 2)]
+    assert len(history) == 30 and all(r["load_duration_seconds"] >= r["duration_seconds"] for r in history)
     fact_rows = dict((r["table_name"], r["rows_written"]) for r in rows if r["layer"] == "gold")
     assert fact_rows["fact_sales"] == store.read("gold", "fact_sales").count()
 
