@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import streaming
-from starmill.plans import checks, explore, pipeline, reports, silver, trends
+from starmill.plans import analytics, checks, explore, patterns, pipeline, reports, silver, trends
 from starmill.plans.build import default_as_of, layers, star
 from starmill.plans.gold import Star
 from starmill.sources.extracts import read_source, read_sources
@@ -298,6 +298,23 @@ def customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date | Non
     return trends.customer_segments(_star(spark, source_dir, as_of).sales)
 
 
+def cohort_retention(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers by first order month: how many order again in each later month, and what they spend."""
+    return patterns.cohort_retention(_star(spark, source_dir, as_of).sales)
+
+
+def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly gross margin per product, at the cost valid on each order date."""
+    cleaned = _layers(spark, source_dir, None)[1]
+    return patterns.product_margin(cleaned["crm_sales_details"], cleaned["crm_prd_info"])
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    cleaned = _layers(spark, source_dir, None)[1]
+    return patterns.products_bought_together(cleaned["crm_sales_details"], cleaned["crm_prd_info"])
+
+
 # Reports ------------------------------------------------------------------
 
 
@@ -445,6 +462,15 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     return pipeline.full_refresh(spark, source_dir, warehouse or default_warehouse(spark, source_dir), as_of, fmt)
 
 
+def publish_analytics(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Store every analysis of the warehouse's published star as a named table
+    (loading the warehouse first only if it has no star)."""
+    warehouse = warehouse or default_warehouse(spark, source_dir)
+    if not TableStore(spark, warehouse).current("gold"):
+        pipeline.full_refresh(spark, source_dir, warehouse, as_of)
+    return analytics.publish_analytics(spark, warehouse, as_of)
+
+
 def load_audit(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load history of a warehouse: each table's rows, time and errors, and each load's duration.
 

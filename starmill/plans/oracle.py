@@ -8,7 +8,7 @@ or an estimate have no entry.
 
 from __future__ import annotations
 
-from starmill.plans import checks, explore, gold, reports, trends
+from starmill.plans import checks, explore, gold, patterns, reports, trends
 from starmill.streaming import sales as streaming_sales
 
 REFERENCE_SQL: dict[str, str] = {
@@ -51,6 +51,9 @@ REFERENCE_SQL: dict[str, str] = {
     "category_share": trends.CATEGORY_SHARE_SQL,
     "cost_bands": trends.COST_BANDS_SQL,
     "customer_segments": trends.CUSTOMER_SEGMENTS_SQL,
+    "cohort_retention": patterns.COHORT_RETENTION_SQL,
+    "product_margin": patterns.PRODUCT_MARGIN_SQL,
+    "products_bought_together": patterns.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_report": reports.CUSTOMER_REPORT_SQL,
     "product_report": reports.PRODUCT_REPORT_SQL,
     "dq_bad_keys": checks.DQ_BAD_KEYS_SQL,

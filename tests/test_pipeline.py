@@ -113,3 +113,48 @@ def test_gold_fact_and_dimensions_share_one_commit(spark, small_dir, scratch):
     dims = store.read("gold", "dim_customers")
     missing = fact.where(F.col("customer_key").isNotNull()).join(dims, "customer_key", "left_anti").count()
     assert missing == 0
+
+
+def joined_by_name(spark):
+    """Fact lines with a customer key, and those of them that find their customer, by catalog names."""
+    fact = spark.table("gold.fact_sales").where("customer_key IS NOT NULL")
+    return fact.count(), fact.join(spark.table("gold.dim_customers"), "customer_key").count()
+
+
+def test_one_commit_switches_all_names(spark, small_dir, scratch, monkeypatch):
+    warehouse = os.path.join(scratch, "wh")
+    pipeline.full_refresh(spark, small_dir, warehouse)
+    before = joined_by_name(spark)
+    assert before[0] == before[1] > 0
+    # A smaller silver table, so that the next star differs.
+    store = TableStore(spark, warehouse)
+    store.refresh_table(store.read("silver", "crm_cust_info").where("cst_id % 2 = 0"), "silver", "crm_cust_info")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TableStore, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.publish_gold(spark, warehouse)
+    assert joined_by_name(spark) == before
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline, "register_gold_views", stop)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.publish_gold(spark, warehouse)
+    after = joined_by_name(spark.newSession())
+    assert after[0] == after[1] and 0 < after[0] < before[0]
+    assert spark.newSession().table("customer_report").count() == store.read("gold", "customer_report").count()
+
+
+def test_analyses_are_kept_as_tables(spark, small_dir, scratch):
+    from starmill import jobs
+
+    warehouse = os.path.join(scratch, "wh")
+    rows = {r["analysis"]: r["row_count"] for r in jobs.publish_analytics(spark, small_dir, warehouse).collect()}
+    assert len(rows) == 37
+    other = spark.newSession()
+    for name in ("monthly_trend", "product_report", "customer_age_range"):
+        stored = other.table(f"analytics.{name}")
+        assert stored.count() == rows[name]
+        assert not diff(spark_rows(stored), spark_rows(getattr(jobs, name)(spark, small_dir))), name
