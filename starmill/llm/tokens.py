@@ -11,6 +11,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from starmill.llm.tables import small_batches
 ID_BYTES = 4
 # Words whose ids one Python worker remembers; about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
+# Words tokenized in one call; few, as the results take much more memory than the ids.
+WORDS_AT_ONCE = 500
 # Python splits words at these control characters, a tokenizer doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _loaded: dict[str, WordTokenizer] = {}
@@ -35,9 +38,11 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _is_letters(word: str) -> bool:
-    """Whether ``word`` holds letters alone, also once it is composed and lower-cased."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+def _is_composed(text: str) -> bool:
+    """Whether a tokenizer's composing and lower-casing change ``text`` letter by letter, as ``lower`` does."""
+    return text.isascii() or (
+        "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", text.lower())
+    )
 
 
 class WordTokenizer:
@@ -59,26 +64,33 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [text.split(" ") if _CONTROLS.search(text) else text.split() for text in (t or "" for t in texts)]
+        words = set().union(*split)
         if len(self.found) > REMEMBERED_WORDS:
-            self.found.clear()
-        self._learn(set().union(*split).difference(self.found))
+            # Frequent words are in this batch as well, and stay.
+            self.found = {word: self.found[word] for word in words if word in self.found}
+        self._learn(words.difference(self.found))
         for words in split:
             yield b"".join(map(self.found.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        # A word of letters with a mark at its end is the word and the mark; its case may not matter.
-        parts = {}
+        # A word of letters with marks at its end is the word and the marks; its case may not matter.
+        marked, stems, marks = [], [], []
+        composed = _is_composed(" ".join(words))
         for word in words:
-            stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-            if _is_letters(stem):
-                base = stem.lower() if self.lowers and "Σ" not in stem else stem
-                if base != word:
-                    parts[word] = base, mark
-        new = list({p for pair in parts.values() for p in pair}.union(words.difference(parts)).difference(self.found))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.found[word] = packed(encoding.ids)
-        for word, (base, mark) in parts.items():
-            self.found[word] = self.found[base] + self.found[mark]
+            if composed or _is_composed(word):
+                base = word.lower() if self.lowers else word
+                stem = base.rstrip(punctuation)
+                if stem != word and stem.isalpha():
+                    marked.append(word)
+                    stems.append(stem)
+                    marks.append(base[len(stem) :])
+        new = list(words.difference(marked).union(stems, marks).difference(self.found))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.found[word] = packed(encoding.ids)
+        for word, stem, mark in zip(marked, stems, marks):
+            self.found[word] = self.found[stem] + self.found[mark]
 
 
 def pieces(rows: DataFrame, id_column: str, text: Column, path: str, end_id: int, capacity: int) -> DataFrame:
