@@ -193,6 +193,22 @@ def test_toxicity_of_unseen_texts(spark, texts):
     assert toxicity.toxicity_scores(texts, F.col("text"), untrained).where("score < 0.5").count() == len(ODD_TEXTS)
 
 
+def test_toxicity_by_several_words_that_ordinary_texts_hold_too(spark):
+    # The root "grolmik" is made up.  Toxic texts have it four times with changing ends, two of five ordinary ones have it once.
+    draw = random.Random(7)
+    rows = []
+    for k in range(900):
+        words = ["".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(60)]
+        toxic = k % 6 == 0
+        for _ in range(4 if toxic else int(k % 5 < 2)):
+            words.insert(draw.randrange(60), "grolmik" + "".join(draw.choice("abcdefghij") for _ in range(3)))
+        rows.append((k, int(toxic), " ".join(words)))
+    df = spark.createDataFrame(rows, "id long, label int, text string")
+    scored = toxicity.toxicity_scores(df.where("id >= 600"), F.col("text"), toxicity.train(df.where("id < 600")))
+    assert share_right(scored.where("label = 1")) >= 0.95
+    assert share_right(scored.where("label = 0")) >= 0.95
+
+
 def test_quality_of_unseen_texts(spark, texts):
     df = sentences(spark, lambda k, words: [f"{word}###" for word in words])
     weights = quality.train(df.where("id < 400"))
