@@ -358,7 +358,8 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
 def _leaves(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Members of the trees' small nodes, and of blocks of those that stay large, each with its ``group``."""
     levels = max(1, math.ceil(math.log(max(2, sets.count() / NODE_SETS), 256)))
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(threshold, levels + 1)))
+    # Enough for pairs in nodes that stay large, which branch the deepest.
+    trees = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(threshold, levels + EXTRA_LEVELS)))
     members = written(_grown(sets, threshold, levels, trees), "nodes")
     found = []
     size = F.greatest(F.count("*"), F.sum("n_shingles") / SET_SHINGLES).alias("sets")

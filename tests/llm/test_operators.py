@@ -90,6 +90,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert nearby.near_duplicates(empty(df), "doc_id", F.col("text")).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_in_nodes_that_stay_large(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "NODE_SETS", 0.5)
+    draw, pairs = np.random.default_rng(8), 4000
+    first = draw.integers(0, 256, (pairs, nearby.POSITIONS), np.uint8)
+    second = np.where(draw.random(first.shape) < 0.8, first, draw.integers(0, 256, first.shape, np.uint8))
+    rows = [(2 * k + side, 100, bytes(half[k])) for side, half in enumerate((first, second)) for k in range(pairs)]
+    leaves = nearby._leaves(spark.createDataFrame(rows, "id long, n_shingles long, sketch binary"), 0.8, 0.999)
+    together = leaves.groupBy("group", F.expr("id div 2").alias("pair")).agg(F.count_distinct("id").alias("sides")).where("sides = 2")
+    assert together.select("pair").distinct().count() >= 0.997 * pairs
+
+
 def test_similar_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(8, 16))
