@@ -127,6 +127,6 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def licence_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line of a document that is a licence notice, with the licence it names."""
+    """Every line of a document where a licence notice begins, with the licence it names."""
     found = licences.licence_notices(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"))
     return found.select(F.col("id").alias("doc_id"), "line", "licence", "dice")

@@ -232,5 +232,22 @@ def test_licence_notices(spark, texts):
     lines = ["plain words here", "  released under the MIT licence! Released under the MIT License.", "RELEASED under the mit   License", "Licensed under CC BY-NC 4.0."]
     df = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, "word " * 5000)], "doc_id long, text string")
     got = {(r["id"], r["line"]): (r["licence"], r["dice"]) for r in licences.licence_notices(df, "doc_id", F.col("text")).collect()}
-    assert got == {(1, 1): ("MIT", 0.8), (1, 2): ("MIT", 1.0), (1, 3): ("CC-BY-NC-4.0", 1.0)}
+    assert got == {(1, 1): ("MIT", 1.0), (1, 2): ("MIT", 1.0), (1, 3): ("CC-BY-NC-4.0", 1.0)}
     assert licences.licence_notices(texts, "doc_id", F.col("text")).count() == 0
+
+
+def test_licences_within_and_across_lines(spark):
+    # The names are made up.
+    made = {
+        "MIT": ["Copyright 2024 Ann Example. All rights reserved. Released under the MIT License.", dict(licences.GRANTS)["MIT"].replace(" ", "\n")],
+        "GPL-3.0": ["This work is licensed under the GNU\nGeneral Public License, version 3.", dict(licences.GRANTS)["GPL-3.0"]],
+        "BSD-3-Clause": [dict(licences.GRANTS)["BSD-3-Clause"].replace("the copyright holder", "Ann Example")],
+        "BSD-2-Clause": [dict(licences.GRANTS)["BSD-2-Clause"]],
+        "GPL-3.0-or-later": ["# SPDX-License-Identifier: GPL-3.0-or-later"],
+    }
+    expected = [(licence, text) for licence, found in made.items() for text in found]
+    df = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(expected)], "doc_id long, text string")
+    got = sorted((r["id"], r["line"], r["licence"]) for r in licences.licence_notices(df, "doc_id", F.col("text")).collect())
+    assert got == [(k, 0, licence) for k, (licence, _) in enumerate(expected)]
+    spdx = {"GPL-3.0-or-later": expected[-1][1]}
+    assert [r["dice"] for r in licences.licence_notices(df, "doc_id", F.col("text"), spdx).collect()] == [1.0]
