@@ -37,7 +37,7 @@ _FOREVER = 1 << 60
 _loaded: dict[str, Encoder] = {}
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Vocabulary files write a byte as the character of its number if it can be seen, or else as the next one from 256 on."""
     seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in seen]
@@ -50,7 +50,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
-        byte_of = _byte_of_character()
+        byte_of = byte_of_character()
         vocabulary = {token: i for token, i in content["model"]["vocab"].items()}
         self.text_of = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self.id_of = {text: i for i, text in self.text_of.items()}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, covertree, exact, labels, licences, nearby, packing, quality, sharding, tokens, toxicity, warc
+from starmill.llm import align, bpe, covertree, exact, labels, language, licences, nearby, packing, quality, sharding, tokens, toxicity, warc
 from starmill.sources.scratch import new_scratch_dir
 
 SHARDS = 8
@@ -130,3 +130,20 @@ def licence_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of a document where a licence notice begins, with the licence it names."""
     found = licences.licence_notices(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"))
     return found.select(F.col("id").alias("doc_id"), "line", "licence", "dice")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align a byte-level and a piece vocabulary over all documents, and say how usual each document's links are."""
+    paths = tokens.tokenizer_file("byte_bpe_50k.json"), tokens.tokenizer_file("piece_bpe_32k.model")
+    found = align.align_tokenizers(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"), *paths, hash_groups=True)
+    return found.documents.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model of four fifths of them, beside that of its words alone."""
+    held_out = _held_out(5, 1)
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = language.score_texts(documents, "doc_id", F.col("text"), ~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
