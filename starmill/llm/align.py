@@ -35,7 +35,7 @@ BLOCK_LINKS = 4_000_000
 # How byte-level tokenizers of this kind split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters outside these ranges got their classes in later versions of Unicode, on which libraries differ.
-_UNSETTLED = re.compile("[^\x00-ɏЀ-ӿ‐-‧‰-⁞ぁ-ゔァ-ヺ一-龥]|\\s{1000}|\\S{10000}")
+_UNSETTLED = re.compile("[^\x00-ɏЀ-ӿ‐-‧‰-⁞ぁ-ゔァ-ヺ一-龥]")
 _POSITION = np.uint64(BLOCK_DOCUMENTS - 1)
 _loaded: dict[tuple[str, str], Aligner] = {}
 
@@ -105,13 +105,12 @@ class Aligner:
     def encode(self, texts: list[str | None]) -> tuple[Encoded, Encoded]:
         """Both sides' ids; a text that either side doesn't give back byte by byte has none."""
         both = [], []
-        for text, b in zip(texts, self.b.model.encode([t or "" for t in texts], num_threads=1)):
+        for text, pieces in zip(texts, self.b.model.encode([t or "" for t in texts], num_threads=1)):
             spaced = f" {text or ''}"
-            a = self.a.encode(spaced) if text else []
-            whole = spaced.encode()
-            same = all(b"".join(side.texts[ids].tolist()) == whole for side, ids in ((self.a, a), (self.b, b)) if ids)
-            for ids, found in zip(both, (a, b)):
-                ids.append(np.array(found if same and a and b else [], np.int32))
+            whole, ids = spaced.encode(), [np.array(i, np.int32) for i in (self.a.encode(spaced) if text else [], pieces)]
+            same = all(b"".join(side.texts[i].tolist()) == whole for side, i in zip((self.a, self.b), ids))
+            for found, i in zip(both, ids):
+                found.append(i if same else i[:0])
         return tuple(Encoded(np.concatenate([*ids, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, ids)])) for ids in both)
 
     def align(self, a: Encoded, b: Encoded) -> tuple[np.ndarray, np.ndarray]:
