@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,13 +109,14 @@ def ask(grams: Grams, frequent: np.ndarray) -> Asked:
 
 
 def packed(numbers: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of each number, all lowest bytes first, as small numbers then compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of each number, compressed with all lowest bytes first, as most numbers are small."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def unpacked(data: bytes, width: int) -> np.ndarray:
-    numbers = np.zeros((len(data) // width, 8), np.uint8)
-    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :width] = planes.T
     return numbers.view("<u8").ravel()
 
 
