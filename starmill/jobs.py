@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import streaming
-from starmill.plans import analytics, checks, explore, patterns, pipeline, reports, silver, trends
+from starmill.plans import analytics, checks, explore, incremental, patterns, pipeline, reports, silver, trends
 from starmill.plans.build import default_as_of, layers, star
 from starmill.plans.gold import Star
 from starmill.sources.extracts import read_source, read_sources
@@ -462,6 +462,13 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     return pipeline.full_refresh(spark, source_dir, warehouse or default_warehouse(spark, source_dir), as_of, fmt)
 
 
+def incremental_refresh(
+    spark: SparkSession, landing: str, warehouse: str | None = None, as_of: dt.date | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Take in the extract files below ``landing`` that the warehouse doesn't hold yet, in all layers; audit rows."""
+    return incremental.refresh(spark, landing, warehouse or default_warehouse(spark, landing), as_of, fmt)
+
+
 def publish_analytics(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Store every analysis of the warehouse's published star as a named table
     (loading the warehouse first only if it has no star)."""
@@ -478,8 +485,8 @@ def load_audit(spark: SparkSession, source_dir: str, warehouse: str | None = Non
     """
     if warehouse is None:
         warehouse = new_scratch_dir(spark, "warehouse")
-        pipeline.full_refresh(spark, source_dir, warehouse)
-        pipeline.load_silver(spark, warehouse)
+        pipeline.full_refresh(spark, source_dir, warehouse, prefix=None)
+        pipeline.load_silver(spark, warehouse, prefix=None)
     return pipeline.load_audit(spark, warehouse)
 
 
@@ -496,20 +503,24 @@ def _landing(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}*.parquet")
 
 
+def _fed_table(spark: SparkSession, source_dir: str, table: str, landing: str | None, warehouse: str | None, checkpoint: str | None) -> DataFrame:
+    warehouse = warehouse or default_warehouse(spark, source_dir)
+    checkpoint = checkpoint or _stream_dirs(spark, source_dir, f"feed-{table}")[1]
+    streaming.start_warehouse_feed(spark, landing or _landing(source_dir, table), warehouse, checkpoint, tables=[table]).awaitTermination()
+    return TableStore(spark, warehouse).read("silver", table)
+
+
 def sales_stream_ingest(
-    spark: SparkSession, source_dir: str, landing: str | None = None, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, source_dir: str, landing: str | None = None, warehouse: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Ingest every sales extract file not yet ingested into the streaming
-    silver sales table, then return that table.
+    """Add every sales extract file that the warehouse doesn't hold yet to its
+    silver sales, as a stream, then return them.
 
     ``landing`` is where extract files arrive (default: the sales extracts
-    of ``source_dir``); ``target`` and ``checkpoint`` default to folders
-    under the shared folder, one pair per source folder, so a rerun resumes.
+    of ``source_dir``); ``checkpoint`` defaults to a folder under the shared
+    folder, one per source folder, so a rerun resumes.
     """
-    default_target, default_checkpoint = _stream_dirs(spark, source_dir, "silver_sales")
-    target, checkpoint = target or default_target, checkpoint or default_checkpoint
-    streaming.start_sales_ingest(spark, landing or _landing(source_dir, "crm_sales_details"), target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    return _fed_table(spark, source_dir, "crm_sales_details", landing, warehouse, checkpoint)
 
 
 def stream_monthly_sales(
@@ -523,14 +534,11 @@ def stream_monthly_sales(
 
 
 def customer_stream_upsert(
-    spark: SparkSession, source_dir: str, landing: str | None = None, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, source_dir: str, landing: str | None = None, warehouse: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Merge customer extract files not yet seen into the streaming silver
-    customers, then return the current customers."""
-    default_target, default_checkpoint = _stream_dirs(spark, source_dir, "silver_customers")
-    target, checkpoint = target or default_target, checkpoint or default_checkpoint
-    streaming.start_customer_upsert(spark, landing or _landing(source_dir, "crm_cust_info"), target, checkpoint).awaitTermination()
-    return streaming.current_customers(spark, target)
+    """Merge every customer extract file that the warehouse doesn't hold yet into
+    its silver customers, as a stream, then return them."""
+    return _fed_table(spark, source_dir, "crm_cust_info", landing, warehouse, checkpoint)
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:

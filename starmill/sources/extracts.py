@@ -10,8 +10,9 @@ types, so a renamed or differently typed column still lands in its slot.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +28,12 @@ BRONZE_TABLES: tuple[str, ...] = (
 )
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Scan one extract with its declared schema.
+def read_extract(spark: SparkSession, path: str | Sequence[str], schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Scan one extract, a path or several files with the same columns, with its declared schema.
 
     ``fmt`` is ``"csv"`` (one header row, skipped) or ``"parquet"``.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     if fmt == "csv":
         return (
             spark.read.schema(schema)
@@ -41,10 +43,10 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str =
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "")
-            .csv(path)
+            .csv(paths)
         )
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = spark.read.parquet(*paths)
         if len(raw.columns) != len(schema.fields):
             raise ValueError(
                 f"{path}: {len(raw.columns)} columns, declared schema has {len(schema.fields)}"
@@ -63,6 +65,22 @@ def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{table}.{fmt}")
 
 
+def extract_files(spark: SparkSession, folder: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """(table_name, path, modified_at, length) of every extract file at any depth below ``folder``.
+
+    A file belongs to the extract whose name starts its own name or that of a
+    folder above it, as in ``2024-05-01/crm_cust_info.parquet``.  No file is
+    opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([folder] if isinstance(folder, str) else list(folder))
+    return files.select(table_of_path(F.col("path"), fmt).alias("table_name"), "path", F.col("modificationTime").alias("modified_at"), "length").where("table_name != ''")
+
+
+def table_of_path(path: Column, fmt: str = "parquet") -> Column:
+    """The extract that a file belongs to, or an empty text."""
+    return F.regexp_extract(path, rf"/({'|'.join(BRONZE_TABLES)})[^/]*\.{fmt}(/|$)", 1)
+
+
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
     """Spread a coarse scan over the cluster's task slots before it is written.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -187,6 +188,16 @@ COMMIT_SCHEMA = _schema(
     field("committed_at", StringType()),
     field("table_name", StringType()),
     field("path", StringType()),
+    # Where the folder lies if this layer was made from it; null for the layer's own folders.
+    field("taken_from", StringType()),
+)
+
+# Extract files that the bronze tables hold.
+FILES_SCHEMA = _schema(
+    field("table_name", StringType()),
+    field("path", StringType()),
+    field("modified_at", TimestampType()),
+    field("length", LongType()),
 )
 
 QUALITY_REPORT_SCHEMA = _schema(

@@ -13,7 +13,7 @@ def extracts(small_dir, scratch):
     folder = os.path.join(scratch, "extracts")
     os.mkdir(folder)
     for table in build.BRONZE_TABLES:
-        shutil.copy(os.path.join(small_dir, f"{table}.parquet"), folder)
+        shutil.copyfile(os.path.join(small_dir, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
     return folder
 
 
@@ -23,7 +23,7 @@ def built(folder):
 
 def test_customer_queries_need_customer_extracts_only(spark, small_dir, scratch):
     for table in build.CUSTOMER_TABLES:
-        shutil.copy(os.path.join(small_dir, f"{table}.parquet"), scratch)
+        shutil.copyfile(os.path.join(small_dir, f"{table}.parquet"), os.path.join(scratch, f"{table}.parquet"))
     expected = jobs.countries(spark, small_dir).collect()
     assert jobs.countries(spark, scratch).collect() == expected
 
@@ -41,5 +41,5 @@ def test_changed_extracts_are_noticed(spark, extracts):
     fewer = os.path.join(os.path.dirname(extracts), "fewer")
     spark.read.parquet(path).where("sls_quantity > 1").coalesce(1).write.parquet(fewer)
     part = next(name for name in os.listdir(fewer) if name.endswith(".parquet"))
-    shutil.copy(os.path.join(fewer, part), path)
+    shutil.copyfile(os.path.join(fewer, part), path)
     assert 0 < jobs.order_count(spark, extracts).first()[0] < before

@@ -1,4 +1,5 @@
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,42 @@ def test_refresh_table_replaces_one_table(spark, scratch):
     assert store.refresh_table(spark.range(7), "bronze", "a") == 7
     assert store.read("bronze", "a").count() == 7 and store.read("bronze", "b").count() == 3
     assert store.current("bronze")["b"] == paths["b"]
+
+
+def test_all_names_in_a_statement_show_one_commit(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"), "shared_")
+    runs = []
+    for n in range(2):
+        run = store.new_run_id()
+        runs.append({t: store.write(spark.range(20).withColumn("of", F.lit(n)), "gold", t, run)[0] for t in ("a", "b")})
+    store.commit("gold", store.new_run_id(), runs[0])
+    assert store.register_tables("gold") == ["shared_gold.a", "shared_gold.b"]
+    done, seen = threading.Event(), set()
+
+    def publish():
+        k = 0
+        while not done.is_set():
+            k += 1
+            store._point_names("gold", {t: [path] for t, path in runs[k % 2].items()})
+
+    publisher = threading.Thread(target=publish)
+    publisher.start()
+    try:
+        for _ in range(40):
+            (row,) = spark.sql("SELECT a.of AS a, b.of AS b, count(*) AS n FROM shared_gold.a JOIN shared_gold.b USING (id) GROUP BY ALL").collect()
+            assert row["a"] == row["b"] and row["n"] == 20
+            seen.add(row["a"])
+    finally:
+        done.set()
+        publisher.join()
+    assert seen == {0, 1}
+
+
+def test_unnamed_warehouses_leave_names_alone(spark, scratch):
+    first, other = (TableStore(spark, os.path.join(scratch, name), prefix) for name, prefix in (("a", "own_"), ("b", None)))
+    for store, n in ((first, 3), (other, 4)):
+        run = store.new_run_id()
+        store.commit("gold", run, {"t": store.write(spark.range(n), "gold", "t", run)[0]})
+        store.register_tables("gold")
+    first.refresh_table(spark.range(5), "gold", "t")
+    assert spark.table("own_gold.t").count() == 5 and other.read("gold", "t").count() == 4

@@ -1,12 +1,16 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from starmill import jobs, streaming
 from starmill.plans import silver
 from starmill.sources.extracts import read_sources
+from starmill.sources.store import TableStore
+from starmill.streaming import warehouse as warehouse_feed
 
 
 def split_into_files(df, pieces):
@@ -101,3 +105,41 @@ def test_a_file_dated_long_ago_is_read_when_it_arrives_late(spark, odd_dir, scra
             os.utime(os.path.join(folder, name), (1e9, 1e9))
     streaming.start_sales_ingest(spark, f"{landing}/*", target, checkpoint).awaitTermination()
     assert spark.read.parquet(target).count() == 12
+
+
+def test_streams_feed_the_warehouse(spark, odd_dir, scratch, monkeypatch):
+    landing, warehouse = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    tables = ("crm_sales_details", "crm_cust_info")
+    pieces = {table: split_into_files(read_sources(spark, odd_dir)[table], 2) for table in tables}
+    feed = lambda: streaming.start_warehouse_feed(spark, landing, warehouse, os.path.join(scratch, "checkpoint"), prefix=None).awaitTermination()
+    for table in tables:
+        # A file whose columns have other names.
+        renamed = pieces[table][0].toDF(*[f"c{k}" for k in range(len(pieces[table][0].columns))])
+        arrive(renamed, landing, f"one/{table}.parquet")
+    # The stream stops after silver was written, before the checkpoint.
+    clean = warehouse_feed.clean_new_rows
+
+    def stop(*args):
+        clean(*args)
+        raise ValueError("stopped by the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse_feed, "clean_new_rows", stop)
+        with pytest.raises(StreamingQueryException):
+            feed()
+    for table in tables:
+        arrive(pieces[table][1], landing, f"two/{table}.parquet")
+    feed()
+    feed()
+    silver_tables = TableStore(spark, warehouse).read_layer("silver")
+    for table, clean_job in zip(tables, (jobs.clean_sales, jobs.clean_customers)):
+        assert not diff(spark_rows(silver_tables[table].drop("dwh_create_date")), spark_rows(clean_job(spark, odd_dir).drop("dwh_create_date"))), table
+
+
+def test_streamed_columns_bind_by_position(spark, small_dir, scratch):
+    sales = read_sources(spark, small_dir)["crm_sales_details"]
+    landing, target, checkpoint = (os.path.join(scratch, d) for d in ("landing", "silver", "checkpoint"))
+    arrive(sales.toDF(*[f"c{k}" for k in range(len(sales.columns))]), landing, "a")
+    streaming.start_sales_ingest(spark, f"{landing}/*", target, checkpoint).awaitTermination()
+    got = spark.read.parquet(target).drop("dwh_create_date")
+    assert not diff(spark_rows(got), spark_rows(jobs.clean_sales(spark, small_dir).drop("dwh_create_date")))
