@@ -3,6 +3,11 @@
 Toxic and low-quality documents go, then exact and near copies, and what
 remains is packed into training sequences.  Each stage reads what the one
 before it wrote.
+
+Documents keep all of their columns, whatever those are called.  Ids may be null
+or repeat: copies are told apart by their place in the table, so one row of each
+group stays.  A null text counts as an empty one, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import exact, labels, nearby, packing, quality, tokens, toxicity
+from starmill.llm.tables import written
 from starmill.sources.scratch import new_scratch_dir
 
 SEQUENCE_TOKENS = 4096
@@ -25,32 +31,43 @@ def _sample(spark: SparkSession, docs: DataFrame, sf_dir: str, label: str) -> Da
     return labels.labelled_sample(docs, known, "doc_id", F.col(label), F.col("text"))
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row``, so that no column that a classifier adds replaces one of its own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row`` beside a ``number`` of its own; written, as numbers differ if they are given again."""
+    return written(_whole(docs).withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject; a text without words stays."""
     model = toxicity.train(_sample(spark, docs, sf_dir, "toxic"))
-    return toxicity.toxicity_scores(docs, F.col("text"), model).where("score < 0.5").select(docs.columns)
+    return toxicity.toxicity_scores(_whole(docs), F.col("row.text"), model).where("score < 0.5").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject; one that it is undecided about stays."""
     weights = quality.train(_sample(spark, docs, sf_dir, "quality"))
-    return quality.quality_scores(docs, F.col("text"), weights).where("score >= 0.5").select(docs.columns)
+    return quality.quality_scores(_whole(docs), F.col("row.text"), weights).where("score >= 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with identical texts."""
-    return exact.duplicates(docs, "doc_id", F.col("text")).where("kept").select(docs.columns)
+    """The last document of each group with identical texts; null and empty texts are one group."""
+    return exact.duplicates(_numbered(docs), "number", F.col("row.text")).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that near copies link."""
-    found = nearby.near_duplicates(docs, "doc_id", F.col("text"))
-    kept = found.where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group that near copies link; a text without words has no copies."""
+    numbered = _numbered(docs)
+    found = nearby.near_duplicates(numbered, "number", F.col("row.text"))
+    kept = found.where("id = component").select(F.col("id").alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents' token ids, each piece with its place in a training sequence."""
+    """All documents' token ids, each piece with its place in a training sequence; an empty text is an end alone."""
     path = tokens.tokenizer_file("word_bpe_49k.json")
     pieces = tokens.pieces(docs, "doc_id", F.col("text"), path, SEPARATOR_ID, SEQUENCE_TOKENS)
     sized = pieces.withColumn("length", (F.octet_length("ids") / tokens.ID_BYTES).cast("long"))
