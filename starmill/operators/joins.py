@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Right-side rows of one key that a task joins with a left row, at most on average; keys with more are split.
+KEY_ROWS = 10_000
+# Parts into which the left-side rows of such a key are dealt.
+LEFT_BLOCKS = 32
+
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``left_key = right_key``, without
@@ -23,3 +28,33 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     unmatched = left.join(partners, F.col(left_key) == F.col("_partner_key"), "left_anti")
     missing: list[Column] = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
     return matched.unionByName(unmatched.select(*left.columns, *missing))
+
+
+def split_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, key_rows: int = KEY_ROWS) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` on ``left_key = right_key``, where a key may be repeated very often on both sides.
+
+    The rows that such a key gives are the product of both sides' rows, and one
+    task would make them all.  Keys with more than ``key_rows`` rows on the
+    right are found by a count, which runs at once.  Without any this is the
+    plain join.  With some, their rows are dealt into a grid, left rows
+    into blocks and right rows into slices, and each cell is joined on its own.
+    Both sides need different column names, and are read twice then.
+    """
+    counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_hot_key")).count().where(F.col("count") > key_rows)
+    hot = counts.select("_hot_key", F.ceil(F.col("count") / key_rows).cast("int").alias("_slices"))
+    if hot.isEmpty():
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    is_hot = lambda key: F.col(key) == F.col("_hot_key")
+    others = left.join(hot, is_hot(left_key), "left_anti").join(right, F.col(left_key) == F.col(right_key), "left")
+    lines = left.join(hot, is_hot(left_key)).select(
+        *left.columns,
+        F.pmod(F.xxhash64(*left.columns), F.lit(LEFT_BLOCKS)).cast("int").alias("_block"),
+        F.explode(F.expr("sequence(0, _slices - 1)")).alias("_slice"),
+    )
+    matches = right.join(hot, is_hot(right_key)).select(
+        *right.columns,
+        F.pmod(F.xxhash64(*right.columns), F.col("_slices")).cast("int").alias("_right_slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(LEFT_BLOCKS - 1))).alias("_right_block"),
+    )
+    cell = (F.col(left_key) == F.col(right_key)) & (F.col("_block") == F.col("_right_block")) & (F.col("_slice") == F.col("_right_slice"))
+    return others.unionByName(lines.join(matches, cell).select(*left.columns, *right.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import join_key
-from starmill.operators.joins import skew_safe_left_join
+from starmill.operators.joins import skew_safe_left_join, split_left_join
 from starmill.operators.keys import assign_surrogate_key, current_versions, prefer_source
 from starmill.sources.concurrent import run_concurrently
 from starmill.sources.extracts import spread
@@ -119,13 +119,12 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     Unmatched lines keep a NULL key; a line matching several dimension rows
     appears once per match.  The product is always its current version.
+    Product numbers and customers with very many dimension rows are split.
     """
     p = products.select(join_key("product_number").alias("_p_num"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    joined = (
-        sales.join(p, join_key("sls_prd_key") == F.col("_p_num"), "left")
-        .join(c, F.col("sls_cust_id") == F.col("_c_id"), "left")
-    )
+    with_product = split_left_join(sales.withColumn("_s_num", join_key("sls_prd_key")), p, "_s_num", "_p_num")
+    joined = split_left_join(with_product, c, "sls_cust_id", "_c_id")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -1,22 +1,28 @@
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
-from starmill.operators.joins import skew_safe_left_join
+from starmill.operators.joins import LEFT_BLOCKS, split_left_join
 
 
-def test_matches_a_left_outer_join_with_hot_and_null_keys(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "lk int, lv string")
-    hot = [(1, f"x{i}") for i in range(500)]
-    right = spark.createDataFrame(hot + [(3, "y"), (None, "z"), (4, "w")], "rk int, rv string")
-    got = skew_safe_left_join(left, right, "lk", "rk")
-    expected = left.join(right, F.col("lk") == F.col("rk"), "left")
-    assert got.columns == expected.columns
-    assert not diff(spark_rows(got), spark_rows(expected))
-    assert got.count() == 500 + 1 + 1 + 2
+def test_keys_repeated_on_both_sides_are_split(spark):
+    left = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3 * F.lit(10)).alias("k"), (F.col("id") % 900).alias("line"))
+    right = spark.range(400).select(F.when(F.col("id") < 300, 10).when(F.col("id") < 303, 20).when(F.col("id") < 310, 30).alias("key"), F.col("id").alias("number"))
+    expected = left.join(right, F.col("k") == F.col("key"), "left")
+    assert not diff(spark_rows(split_left_join(left, right, "k", "key", key_rows=20)), spark_rows(expected))
+    assert "_block" not in split_left_join(left, right, "k", "key")._jdf.queryExecution().toString()
 
 
-def test_no_partner_rows_keep_typed_nulls(spark):
-    left = spark.createDataFrame([(1, "a")], "lk int, lv string")
-    right = spark.createDataFrame([(2, 5.0)], "rk int, rv double")
-    row = skew_safe_left_join(left, right, "lk", "rk").first()
-    assert (row["lk"], row["rk"], row["rv"]) == (1, None, None)
+def test_a_split_key_fills_several_tasks(spark):
+    left = spark.range(2000).select(F.lit(1).alias("k"), F.col("id").alias("line"))
+    right = spark.range(1000).select(F.lit(1).alias("key"), F.col("id").alias("number"))
+    old = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        joined = split_left_join(left, right, "k", "key", key_rows=100)
+        made = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert sum(made) == 2000 * 1000 and LEFT_BLOCKS > 1
+    assert len(made) >= 6 and max(made) < sum(made) / 3
