@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import streaming
-from starmill.plans import analytics, checks, explore, incremental, patterns, pipeline, reports, silver, trends
+from starmill.plans import analytics, checks, explore, incremental, patterns, pipeline, reports, silver, totals, trends
 from starmill.plans.build import default_as_of, layers, star
 from starmill.plans.gold import Star
 from starmill.sources.extracts import read_source, read_sources
@@ -315,6 +315,17 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return patterns.products_bought_together(cleaned["crm_sales_details"], cleaned["crm_prd_info"])
 
 
+def delivery_performance(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days from order to shipping, and lines shipped late, by order month and country."""
+    s = _star(spark, source_dir, as_of)
+    return totals.delivery_performance(s.sales, s.customers)
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How each month's raw sales total becomes the reported one."""
+    return totals.sales_reconciliation(read_source(spark, source_dir, "crm_sales_details"), _star(spark, source_dir, as_of).sales)
+
+
 # Reports ------------------------------------------------------------------
 
 
@@ -478,6 +489,15 @@ def publish_analytics(spark: SparkSession, source_dir: str, warehouse: str | Non
     return analytics.publish_analytics(spark, warehouse, as_of)
 
 
+def sales_cube(spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Store the cube of the warehouse's published star as ``cubes.sales_cube``, and return it
+    (loading the warehouse first only if it has no star)."""
+    warehouse = warehouse or default_warehouse(spark, source_dir)
+    if not TableStore(spark, warehouse).current("gold"):
+        pipeline.full_refresh(spark, source_dir, warehouse, as_of)
+    return analytics.publish_cube(spark, warehouse)
+
+
 def load_audit(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load history of a warehouse: each table's rows, time and errors, and each load's duration.
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.plans import explore, reports, trends
+from starmill.plans import explore, reports, totals, trends
 from starmill.plans.build import default_as_of
 from starmill.plans.gold import Star
 from starmill.plans.pipeline import current_star
@@ -19,6 +19,7 @@ from starmill.sources.concurrent import run_concurrently
 from starmill.sources.store import TableStore
 
 LAYER = "analytics"
+CUBES = "cubes"
 
 
 def analyses(star: Star, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
@@ -68,3 +69,15 @@ def publish_analytics(spark: SparkSession, warehouse: str, as_of: dt.date | None
     store.commit(LAYER, run_id, {name: path for name, (path, _) in zip(runs, written)})
     store.register_tables(LAYER)
     return spark.createDataFrame([(name, rows) for name, (_, rows) in zip(runs, written)], "analysis string, row_count long")
+
+
+def publish_cube(spark: SparkSession, warehouse: str, prefix: str | None = "") -> DataFrame:
+    """Compute the sales cube of the warehouse's current star and keep it as ``cubes.sales_cube``.
+
+    It replaces the earlier cube as a whole; after a failure that one stays.
+    """
+    store = TableStore(spark, warehouse, prefix)
+    star = current_star(spark, warehouse)
+    store.refresh_table(totals.sales_cube(star.sales, star.customers, star.products), CUBES, "sales_cube")
+    store.register_tables(CUBES)
+    return store.read(CUBES, "sales_cube")

@@ -8,7 +8,7 @@ or an estimate have no entry.
 
 from __future__ import annotations
 
-from starmill.plans import checks, explore, gold, patterns, reports, trends
+from starmill.plans import checks, explore, gold, patterns, reports, totals, trends
 from starmill.streaming import sales as streaming_sales
 
 REFERENCE_SQL: dict[str, str] = {
@@ -54,6 +54,9 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_retention": patterns.COHORT_RETENTION_SQL,
     "product_margin": patterns.PRODUCT_MARGIN_SQL,
     "products_bought_together": patterns.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "delivery_performance": totals.DELIVERY_PERFORMANCE_SQL,
+    "sales_reconciliation": totals.SALES_RECONCILIATION_SQL,
+    "sales_cube": totals.SALES_CUBE_SQL,
     "customer_report": reports.CUSTOMER_REPORT_SQL,
     "product_report": reports.PRODUCT_REPORT_SQL,
     "dq_bad_keys": checks.DQ_BAD_KEYS_SQL,
