@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.components import connected_components
-from starmill.llm.tables import small_batches, written
+from starmill.llm.tables import possibly_among, small_batches, written
 from starmill.llm.words import mix, shingle_hashes, word_hashes
 
 POSITIONS = 256
@@ -269,7 +269,8 @@ def _undecided(leaves: DataFrame, threshold: float) -> DataFrame:
 
 def _joining_links(undecided: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between parts, by full sets: as few as join the members that a group's links join."""
-    texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text")).join(undecided.select("id").distinct(), "id", "left_semi")
+    texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"))
+    texts = possibly_among(texts, undecided).join(undecided.select("id").distinct(), "id", "left_semi")
     kind = texts.schema["id"].dataType.simpleString()
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,9 +305,13 @@ def _in_blocks(large: DataFrame, sizes: DataFrame) -> DataFrame:
     return both.select(group.alias("group"), "id", "n_shingles", "bits")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"))
+    texts = possibly_among(rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text")), _ends(pairs))
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -342,7 +347,9 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     pairs = written(_candidates(leaves, threshold), "candidates")
     links = written(_confirmed(pairs, rows, id_column, text, shingle_words, percent), "confirmed")
     part = F.xxhash64(F.coalesce("component", "id")).alias("part")
-    parted = leaves.join(connected_components(links), "id", "left").select(*leaves.columns, part)
+    # The candidates name every member that may be linked to another one of its group.
+    open_leaves = possibly_among(leaves, _ends(pairs))
+    parted = open_leaves.join(connected_components(links), "id", "left").select(*leaves.columns, part)
     undecided = written(_undecided(parted, threshold), "undecided")
     joining = written(_joining_links(undecided, rows, id_column, text, shingle_words, percent), "joining")
     linked = connected_components(links.unionByName(joining))

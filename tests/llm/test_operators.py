@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import bpe, covertree, exact, licences, nearby, packing, quality, sharding, tokens, toxicity, warc
 from starmill.llm.components import connected_components
+from starmill.llm.tables import possibly_among
 
 ODD_TEXTS = [None, "", " ", "a", "A a", "a  a\n", "the same text " * 3, "the same text " * 3, "x" * 50_000, "é漢字 😀 \x1c .,", None]
 
@@ -24,6 +25,16 @@ def empty(df):
     return df.limit(0)
 
 
+def test_marked_rows_hold_all_ids_and_few_others(spark):
+    rows = spark.range(100_000).withColumn("text", F.lit("x")).unionByName(spark.sql("SELECT CAST(NULL AS long) AS id, 'x' AS text"))
+    wanted = spark.range(0, 100_000, 7).unionByName(spark.range(0, 50))
+    kept = possibly_among(rows, wanted)
+    assert kept.columns == ["id", "text"]
+    assert kept.join(wanted.distinct(), "id").count() == wanted.distinct().count()
+    assert kept.count() < 1.01 * wanted.distinct().count()
+    assert possibly_among(rows, empty(wanted)).count() == 0
+
+
 def test_components_have_their_smallest_member(spark):
     draw = random.Random(1)
     pairs = [(draw.randrange(90), draw.randrange(90)) for _ in range(50)] + [(k, k + 1) for k in range(200, 230)] + [(7, None), (300, 300)]
@@ -63,7 +74,10 @@ def test_exact_duplicates(texts):
     assert exact.duplicates(empty(texts), "doc_id", F.col("text")).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("node_sets, block_sets", [(nearby.NODE_SETS, nearby.BLOCK_SETS), (8, 10)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, node_sets, block_sets):
+    monkeypatch.setattr(nearby, "NODE_SETS", node_sets)
+    monkeypatch.setattr(nearby, "BLOCK_SETS", block_sets)
     draw = random.Random(2)
     base = [[f"w{draw.randrange(500)}" for _ in range(60)] for _ in range(12)]
     made = []
