@@ -267,6 +267,14 @@ def _undecided(leaves: DataFrame, threshold: float) -> DataFrame:
     return _together(leaves).mapInArrow(compare, f"group long, id {kind}, part long")
 
 
+def _different_groups(members: DataFrame) -> DataFrame:
+    """Members of one group for each set of ids, as trees often bring the same ones together."""
+    members = members.distinct()
+    ids = [F.count("*").alias("ids"), F.bit_xor(F.xxhash64("id")).alias("first"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("second")]
+    kept = members.groupBy("group").agg(*ids).groupBy("ids", "first", "second").agg(F.min("group").alias("group"))
+    return members.join(kept.select("group"), "group", "left_semi")
+
+
 def _joining_links(undecided: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between parts, by full sets: as few as join the members that a group's links join."""
     texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"))
@@ -350,7 +358,7 @@ def near_duplicates(rows: DataFrame, id_column: str, text: Column, shingle_words
     # The candidates name every member that may be linked to another one of its group.
     open_leaves = possibly_among(leaves, _ends(pairs))
     parted = open_leaves.join(connected_components(links), "id", "left").select(*leaves.columns, part)
-    undecided = written(_undecided(parted, threshold), "undecided")
+    undecided = written(_different_groups(written(_undecided(parted, threshold), "open")), "undecided")
     joining = written(_joining_links(undecided, rows, id_column, text, shingle_words, percent), "joining")
     linked = connected_components(links.unionByName(joining))
     first = sets.select("n_shingles", "digest", F.col("id").alias("first"))

@@ -104,6 +104,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, node_sets, block_
     assert nearby.near_duplicates(empty(df), "doc_id", F.col("text")).count() == 0
 
 
+def test_groups_of_the_same_ids_are_compared_once(spark):
+    groups = {1: [5, 6], 2: [6, 5, 5], 3: [5, 6, 7], 4: [7], 5: [8, 9], 6: [7]}
+    rows = [(group, k, k) for group, ids in groups.items() for k in ids]
+    kept = nearby._different_groups(spark.createDataFrame(rows, "group long, id long, part long"))
+    assert sorted((r["group"], r["id"]) for r in kept.collect()) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (4, 7), (5, 8), (5, 9)]
+
+
 def test_pairs_at_the_threshold_meet_in_nodes_that_stay_large(spark, monkeypatch):
     monkeypatch.setattr(nearby, "NODE_SETS", 0.5)
     draw, pairs = np.random.default_rng(8), 4000
