@@ -26,10 +26,10 @@ from starmill.llm.components import connected_components
 from starmill.llm.tables import written
 
 BLOCK_VECTORS = 2048
-# Centres of the first level in one group, at most.
-CENTRES = 64
-# A ball with fewer vectors isn't divided.
-LEAF_VECTORS = 32
+# Centres of the first level in one group, at most: more vectors make more blocks around each centre.
+CENTRES = 1 << 14
+# Vectors of a group that one task holds against the group's centres.
+CHUNK_VECTORS = 1 << 14
 # Allowance for rounding in the bounds that drop pairs of balls.
 SLACK = 1e-6
 
@@ -47,40 +47,54 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
 
 
-def cover_tree(vectors: np.ndarray, members: np.ndarray, centre: int, radius: float) -> Ball:
-    """The tree of ``members``, all within ``radius`` of ``centre``."""
-    if len(members) <= LEAF_VECTORS or radius < SLACK:
-        return Ball(centre, radius, members, [])
-    apart = distances(vectors[members], vectors[members])
-    free, parts = np.ones(len(members), bool), []
-    for k in range(len(members)):
-        if free[k]:
-            inside = free & (apart[k] <= radius / 2)
-            inside[k] = True
-            free &= ~inside
-            parts.append((k, np.flatnonzero(inside)))
-    if len(parts) > len(members) // 2:
+def reach_of(cosine: float) -> float:
+    """The distance of unit vectors with this cosine, with the allowance for rounding."""
+    return float(np.sqrt(2.0 - 2.0 * cosine)) + SLACK
+
+
+def cover_tree(vectors: np.ndarray, members: np.ndarray, centre: int, radius: float, reach: float) -> Ball:
+    """The tree of ``members``, all within ``radius`` of ``centre``.
+
+    The first member without a part becomes the centre of the next one and
+    takes all others within half the radius.  Only members still free are
+    measured.  A ball no wider than ``reach`` isn't divided, as its parts would
+    be too close to each other to drop a pair of them.
+    """
+    if radius <= reach or len(members) == 1:
         return Ball(centre, radius, members, [])
-    return Ball(centre, radius, members, [cover_tree(vectors, members[own], int(members[k]), float(apart[k, own].max())) for k, own in parts])
+    free, own, parts = members, vectors[members], []
+    while len(free):
+        apart = distances(own[:1], own)[0]
+        apart[0] = 0.0
+        inside = apart <= radius / 2
+        parts.append(cover_tree(vectors, free[inside], int(free[0]), float(apart[inside].max()), reach))
+        rest = slice(1, None) if len(parts[-1].members) == 1 else ~inside
+        free, own = free[rest], own[rest]
+    return Ball(centre, radius, members, parts)
 
 
 def linked_pairs(vectors: np.ndarray, one: Ball, other: Ball, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs from ``one`` and ``other`` with at least this cosine; of a ball with itself, each pair both ways."""
-    reach = np.sqrt(2.0 - 2.0 * cosine) + SLACK
-    left, right, waiting = [], [], [(one, other)]
+    """Each pair from ``one`` and ``other`` with at least this cosine, once; both may be the same tree."""
+    left, right, waiting = [np.zeros(0, int)], [np.zeros(0, int)], [(one, other)]
     while waiting:
         a, b = waiting.pop()
-        if not a.parts and not b.parts:
-            i, j = np.nonzero(vectors[a.members] @ vectors[b.members].T >= cosine)
-            left.append(a.members[i])
-            right.append(b.members[j])
-            continue
         inner, outer = a.parts or [a], b.parts or [b]
         apart = distances(vectors[[x.centre for x in inner]], vectors[[x.centre for x in outer]])
-        bound = np.add.outer([x.radius for x in inner], [x.radius for x in outer]) + reach
-        waiting += [(inner[i], outer[j]) for i, j in np.argwhere(apart <= bound)]
-    i, j = np.concatenate(left or [np.zeros(0, int)]), np.concatenate(right or [np.zeros(0, int)])
-    return i[i != j], j[i != j]
+        near = apart <= np.add.outer([x.radius for x in inner], [x.radius for x in outer]) + reach_of(cosine)
+        if a is b:
+            np.fill_diagonal(near, True)
+            near = np.triu(near)
+        whole = np.logical_and.outer([not x.parts for x in inner], [not x.parts for x in outer])
+        waiting += [(inner[i], outer[j]) for i, j in np.argwhere(near & ~whole)]
+        near &= whole
+        for k in np.flatnonzero(near.any(axis=1)):
+            members, others = inner[k].members, np.concatenate([outer[j].members for j in np.flatnonzero(near[k])])
+            links = vectors[members] @ vectors[others].T >= cosine
+            # Of a tree with itself, the members come first among the others.
+            i, j = np.nonzero(np.triu(links, 1) if a is b else links)
+            left.append(members[i])
+            right.append(others[j])
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -96,10 +110,17 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _unit(column: pa.ChunkedArray) -> np.ndarray:
-    vectors = np.array(column.to_pylist(), np.float64)
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    vectors = whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _floats(rows: DataFrame, vector: Column) -> Column:
+    """``vector`` as doubles, unless it holds floats, which travel as they are and are widened when compared."""
+    kind = rows.select(vector.alias("vector")).schema["vector"].dataType.simpleString()
+    return vector if kind == "array<float>" else vector.cast("array<double>")
+
+
 def similar_vectors(rows: DataFrame, id_column: str, vector: Column, group: Column, cosine: float) -> DataFrame:
     """(id, n_links, component) for every row.
 
@@ -111,7 +132,7 @@ def similar_vectors(rows: DataFrame, id_column: str, vector: Column, group: Colu
     not null.  Equal vectors are compared once.
     """
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    all_rows = rows.select(F.col(f"`{id_column}`").alias("id"), group.alias("group"), vector.cast("array<double>").alias("vector"))
+    all_rows = rows.select(F.col(f"`{id_column}`").alias("id"), group.alias("group"), _floats(rows, vector).alias("vector"))
     usable = all_rows.where(F.col("group").isNotNull() & F.col("vector").isNotNull() & fine)
     distinct = written(
         usable.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
@@ -133,43 +154,41 @@ def similar_vectors(rows: DataFrame, id_column: str, vector: Column, group: Colu
 def _placed(distinct: DataFrame) -> DataFrame:
     """Each vector with the nearest of its group's centres and its block there."""
     keyed = distinct.withColumn("length", F.size("vector"))
-    # One centre for each of a group's slots; groups of a few blocks use as many slots.
-    slots = F.least(F.lit(CENTRES), F.ceil(F.col("vectors") / BLOCK_VECTORS)).cast("int")
-    sizes = keyed.groupBy("group", "length").agg(F.count(F.lit(1)).alias("vectors")).withColumn("slots", slots)
-    centres = (
-        keyed.join(sizes, ["group", "length"])
-        .groupBy("group", "length", F.pmod(F.xxhash64("id"), F.col("slots")).alias("slot"))
-        .agg(F.min_by("vector", "id").alias("vector"))
-        .groupBy("group", "length")
-        .agg(F.collect_list("vector").alias("centres"))
+    key = ["group", "length"]
+    sizes = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("vectors")).select(
+        *key,
+        F.least(F.lit(CENTRES), F.ceil(F.col("vectors") / BLOCK_VECTORS)).cast("int").alias("slots"),
+        F.ceil(F.col("vectors") / CHUNK_VECTORS).cast("int").alias("chunks"),
     )
-    kind = {f.name: f.dataType.simpleString() for f in distinct.schema}
+    sized = keyed.join(sizes, key)
+    ball = F.pmod(F.xxhash64("id"), F.col("slots")).alias("ball")
+    centres = written(sized.groupBy(*key, "chunks", ball).agg(F.min_by("vector", "id").alias("vector")), "centres")
+    # Each chunk of a group's vectors meets the group's centres once.
+    everywhere = centres.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    chunks = sized.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.col("chunks")).cast("int"))
+
+    def nearest(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        vectors, options = _unit(rows.column("vector")), _unit(centres.column("vector"))
+        ball, radius = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        for at in range(0, len(vectors), 1024):
+            apart = distances(vectors[at : at + 1024], options)
+            ball[at : at + 1024], radius[at : at + 1024] = apart.argmin(axis=1), apart.min(axis=1)
+        numbers = centres.column("ball").to_numpy()
+        kept = rows.select(["group", "length", "vector", "id", "copies"])
+        return kept.append_column("ball", pa.array(numbers[ball])).append_column("radius", pa.array(radius))
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, centres = batch.column("vector").to_pylist(), batch.column("centres")
-            seen: dict[tuple[object, int], int] = {}
-            keys = np.array([seen.setdefault((g, len(v)), len(seen)) for g, v in zip(batch.column("group").to_pylist(), vectors)])
-            ball, radius = np.zeros(len(keys), np.int32), np.zeros(len(keys))
-            for key in range(len(seen)):
-                own = np.flatnonzero(keys == key)
-                options = _unit(centres[int(own[0])].values)
-                apart = distances(_unit(pa.array([vectors[k] for k in own])), options)
-                ball[own], radius[own] = apart.argmin(axis=1), apart.min(axis=1)
-            kept = [batch.column(c) for c in ("group", "length", "vector", "id", "copies")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(ball), pa.array(radius)], names=["group", "length", "vector", "id", "copies", "ball", "radius"])
-
-    schema = f"group {kind['group']}, length int, vector array<double>, id {kind['id']}, copies long, ball int, radius double"
-    together = keyed.join(centres, ["group", "length"]).select("group", "length", "vector", "id", "copies", "centres")
-    placed = written(together.mapInArrow(nearest, schema), "placed-vectors")
-    blocks = placed.groupBy("group", "length", "ball").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    return placed.join(blocks, ["group", "length", "ball"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    kind = {f.name: f.dataType.simpleString() for f in distinct.schema}
+    schema = f"group {kind['group']}, length int, vector {kind['vector']}, id {kind['id']}, copies long, ball long, radius double"
+    met = chunks.groupBy(*key, "chunk").cogroup(everywhere.groupBy(*key, "chunk")).applyInArrow(nearest, schema)
+    placed = written(met, "placed-vectors")
+    blocks = placed.groupBy(*key, "ball").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
+    return placed.join(blocks, [*key, "ball"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
 
 def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
     """(id, links, root) of the vectors that are linked in a pair of blocks; root is another member of the component."""
     kind = placed.schema["id"].dataType.simpleString()
-    reach = float(np.sqrt(2.0 - 2.0 * cosine)) + SLACK
+    reach = reach_of(cosine)
     placed = written(placed, "vector-blocks")
     # The member next to its ball's centre stands for the block; distances from it bound the block.
     units = placed.groupBy("group", "length", "ball", "block").agg(
@@ -178,7 +197,7 @@ def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
     unit = F.struct("ball", "block").alias("unit")
     a = units.select("group", "length", unit, "middle", (F.col("radius") + F.col("nearest")).alias("radius"))
     b = a.select("group", "length", *[F.col(c).alias(f"other_{c}") for c in ("unit", "middle", "radius")])
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
+    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, p: s + p)
     similarity = dot("middle", "other_middle") / F.sqrt(dot("middle", "middle") * dot("other_middle", "other_middle"))
     apart = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * similarity))
     pairs = (
@@ -194,10 +213,9 @@ def _block_links(placed: DataFrame, cosine: float) -> DataFrame:
         vectors, copies = _unit(table.column("vector")), table.column("copies").to_numpy()
         is_low = np.array([u == low for u, low in zip(table.column("unit").to_pylist(), table.column("low").to_pylist())])
         sides = [np.flatnonzero(is_low), np.flatnonzero(~is_low)]
-        trees = [cover_tree(vectors, side, int(side[0]), float(distances(vectors[side[:1]], vectors[side]).max())) for side in sides if len(side)]
+        trees = [cover_tree(vectors, side, int(side[0]), float(distances(vectors[side[:1]], vectors[side]).max()), reach) for side in sides if len(side)]
         i, j = linked_pairs(vectors, trees[0], trees[-1], cosine)
-        if len(trees) == 2:
-            i, j = np.concatenate((i, j)), np.concatenate((j, i))
+        i, j = np.concatenate((i, j)), np.concatenate((j, i))
         links = np.bincount(i, weights=copies[j], minlength=len(vectors)).astype(np.int64)
         some, ids = np.flatnonzero(links), table.column("id").combine_chunks()
         roots = ids.take(pa.array(_roots(len(vectors), i, j)[some]))

@@ -122,7 +122,27 @@ def test_pairs_at_the_threshold_meet_in_nodes_that_stay_large(spark, monkeypatch
     assert together.select("pair").distinct().count() >= 0.997 * pairs
 
 
-def test_similar_vectors_equal_brute_force(spark):
+def test_cover_trees_find_all_pairs_and_measure_fewer(monkeypatch):
+    draw = np.random.default_rng(9)
+    near = np.repeat(draw.normal(size=(60, 32)), 15, axis=0) + draw.normal(size=(900, 32)) * 0.05
+    vectors = near / np.linalg.norm(near, axis=1, keepdims=True)
+    measured, plain = [], covertree.distances
+    monkeypatch.setattr(covertree, "distances", lambda a, b: measured.append(len(a) * len(b)) or plain(a, b))
+    reach = covertree.reach_of(0.98)
+    same = vectors @ vectors.T >= 0.98
+    for sides in ([np.arange(900)], [np.arange(0, 900, 2), np.arange(1, 900, 2)]):
+        trees = [covertree.cover_tree(vectors, side, int(side[0]), 2.0, reach) for side in sides]
+        i, j = covertree.linked_pairs(vectors, trees[0], trees[-1], 0.98)
+        found = sorted(zip(np.minimum(i, j).tolist(), np.maximum(i, j).tolist()))
+        across = len(sides) == 2
+        assert found == [(a, b) for a, b in np.argwhere(np.triu(same, 1)).tolist() if not across or (a + b) % 2]
+    assert sum(measured) < 900 * 900 / 4
+
+
+@pytest.mark.parametrize("block, chunk", [(covertree.BLOCK_VECTORS, covertree.CHUNK_VECTORS), (9, 25)])
+def test_similar_vectors_equal_brute_force(spark, monkeypatch, block, chunk):
+    monkeypatch.setattr(covertree, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(covertree, "CHUNK_VECTORS", chunk)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(8, 16))
     vectors = [(centres[k % 8] + draw.normal(size=16) * 0.12).tolist() for k in range(160)]
