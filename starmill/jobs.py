@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from starmill import streaming
 from starmill.plans import analytics, checks, explore, incremental, patterns, pipeline, reports, silver, totals, trends
 from starmill.plans.build import default_as_of, layers, star
 from starmill.plans.gold import Star
+from starmill.sources.concurrent import run_concurrently
 from starmill.sources.extracts import read_source, read_sources
 from starmill.sources.scratch import new_scratch_dir, shared_dir
 from starmill.sources.store import TableStore
@@ -428,7 +430,14 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     ``findings_dir`` (default: a fresh folder under the shared folder) and
     report the row counts."""
     as_of = as_of or default_as_of()
-    bronze, cleaned = _layers(spark, source_dir, as_of)
+    raw, clean = _layers(spark, source_dir, as_of)
+
+    def suspects(tables: Mapping[str, DataFrame], layer: str) -> dict[str, DataFrame]:
+        path = new_scratch_dir(spark, f"suspect-sales-{layer}")
+        checks.suspect_sales(tables["crm_sales_details"], layer).write.parquet(path)
+        return {**tables, "crm_sales_details": spark.read.parquet(path)}
+
+    bronze, cleaned = run_concurrently([lambda: suspects(raw, "bronze"), lambda: suspects(clean, "silver")])
     found = checks.all_checks(bronze, cleaned, _star(spark, source_dir, as_of), as_of)
     return checks.quality_report(spark, found, findings_dir or new_scratch_dir(spark, "quality"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,13 +69,39 @@ def _melt_typed(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     return df.select(F.inline(entries))
 
 
+def is_invalid_int_date(v: Column, lo: int, hi: int) -> Column:
+    """True for an integer that cannot be a valid ``yyyyMMdd`` date in [lo, hi]; NULL passes."""
+    bad = (v <= F.lit(0)) | ~is_eight_digits(v) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
+    return v.isNotNull() & bad
+
+
+def is_outside(v: Column, lo: dt.date, hi: dt.date) -> Column:
+    """True for a date before ``lo`` or after ``hi``; NULL stays NULL."""
+    return (v < F.lit(lo)) | (v > F.lit(hi))
+
+
+def is_out_of_order(first: str, later: Sequence[str]) -> Column:
+    """True where ``first`` is after any of ``later``; a NULL comparison is false."""
+    return any_of([F.col(first) > F.col(c) for c in later])
+
+
+def breaks_amount_rule(amount: str, qty: str, price: str) -> Column:
+    """True where a part is NULL or <= 0, or the amount isn't quantity times price (no absolute value)."""
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    return a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a.cast("long") != q.cast("long") * p.cast("long"))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where any condition is true; one that is NULL counts as false."""
+    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conditions])
+
+
 def invalid_int_dates(df: DataFrame, cols: Sequence[str], key: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
     """Integer ``yyyyMMdd`` values that cannot be valid dates: <= 0, not 8
     digits, outside [lo, hi] or not a real calendar date.  NULL passes; 0 is
     shown as NULL."""
     v = F.col("value")
-    bad = (v <= F.lit(0)) | ~is_eight_digits(v) | (v > F.lit(hi)) | (v < F.lit(lo)) | parse_int_date(v).isNull()
-    return _melt_typed(df, cols, key).where(v.isNotNull() & bad).select(
+    return _melt_typed(df, cols, key).where(is_invalid_int_date(v, lo, hi)).select(
         "column_name", key, F.nullif(v, F.lit(0)).alias("raw_value")
     )
 
@@ -82,21 +109,17 @@ def invalid_int_dates(df: DataFrame, cols: Sequence[str], key: str, lo: int = 19
 def dates_out_of_range(df: DataFrame, cols: Sequence[str], key: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Dates before ``lo`` or after ``hi``; NULL passes."""
     v = F.col("value")
-    return _melt_typed(df, cols, key).where((v < F.lit(lo)) | (v > F.lit(hi))).select("column_name", key, "value")
+    return _melt_typed(df, cols, key).where(is_outside(v, lo, hi)).select("column_name", key, "value")
 
 
 def dates_out_of_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows where ``first`` is after any of ``later``; a NULL comparison is false."""
-    cond: Column | None = None
-    for c in later:
-        this = F.coalesce(F.col(first) > F.col(c), F.lit(False))
-        cond = this if cond is None else cond | this
-    return df.where(cond)
+    return df.where(is_out_of_order(first, later))
 
 
 def implausible_dates(df: DataFrame, col: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Distinct dates before ``lo`` or after ``hi``; NULL passes."""
-    return df.where((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi))).select(col).distinct()
+    return df.where(is_outside(F.col(col), lo, hi)).select(col).distinct()
 
 
 def malformed_ids(df: DataFrame, col: str, required: str = "_") -> DataFrame:
@@ -124,8 +147,7 @@ def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> Da
     (any part NULL or <= 0, or amount unequal to quantity times price, no
     absolute value), beside the values the repair gives them."""
     a, q, p = F.col(amount), F.col(qty), F.col(price)
-    broken = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a.cast("long") != q.cast("long") * p.cast("long"))
-    triples = df.where(broken).select(amount, qty, price).distinct()
+    triples = df.where(breaks_amount_rule(amount, qty, price)).select(amount, qty, price).distinct()
     fixed = repaired_amount_and_price(a, q, p, "new_" + amount, "new_" + price)
     return triples.select(amount, qty, price, *[c.alias(n) for n, c in fixed.items()])
 

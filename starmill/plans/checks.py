@@ -204,6 +204,20 @@ def dq_orphan_facts(star: Star) -> DataFrame:
     return q.orphan_rows(star.sales, ["product_key", "customer_key"])
 
 
+def suspect_sales(sales: DataFrame, layer: str) -> DataFrame:
+    """The sales lines of a layer that at least one check of this module reports.
+
+    Every check of sales lines gives the same findings on these as on the whole
+    table, so a report over all checks reads the largest table once per layer.
+    """
+    if layer == "bronze":
+        dates = [q.is_invalid_int_date(F.col(c), EARLIEST_INT_DATE, LATEST_INT_DATE) for c in SALES_DATE_COLUMNS]
+    else:
+        dates = [q.is_outside(F.col(c), EARLIEST_SALES_DATE, LATEST_SALES_DATE) for c in SALES_DATE_COLUMNS]
+    order = q.is_out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
+    amounts = q.breaks_amount_rule("sls_sales", "sls_quantity", "sls_price")
+    used = ["sls_ord_num", "sls_prd_key", *SALES_DATE_COLUMNS, "sls_sales", "sls_quantity", "sls_price"]
+    return sales.where(q.any_of([*dates, order, amounts])).select(used)
 
 
 def all_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], star: Star, as_of: dt.date) -> dict[str, DataFrame]:

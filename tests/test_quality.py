@@ -1,7 +1,9 @@
+from compare import diff, spark_rows
 from pyspark.sql import functions as F
 
 from starmill import jobs
 from starmill.plans import checks
+from starmill.sources import read_sources
 
 
 def test_checks_fire_on_dirty_input(spark, odd_dir):
@@ -41,3 +43,17 @@ def test_silver_inversions_only_come_from_versions_sharing_a_start(spark, odd_di
     shared = products.groupBy("cat_id", "prd_key", "prd_start_dt").count().where(F.col("count") > 1)
     unexplained = inverted.join(shared, ["prd_key", "prd_start_dt"], "left_anti")
     assert unexplained.count() == 0
+
+
+def test_checks_find_the_same_in_suspect_lines(spark, odd_dir):
+    raw, clean = read_sources(spark, odd_dir)["crm_sales_details"], jobs.clean_sales(spark, odd_dir)
+    whole = {"bronze": {"crm_sales_details": raw}, "silver": {"crm_sales_details": clean}}
+    few = {layer: {"crm_sales_details": checks.suspect_sales(tables["crm_sales_details"], layer)} for layer, tables in whole.items()}
+    assert few["bronze"]["crm_sales_details"].count() < raw.count()
+    for run in (
+        lambda t: checks.dq_invalid_int_dates(t["bronze"]),
+        lambda t: checks.dq_dates_out_of_range(t["silver"]),
+        lambda t: checks.dq_dates_out_of_order(t["bronze"], t["silver"]),
+        lambda t: checks.dq_inconsistent_amounts(t["bronze"], t["silver"]),
+    ):
+        assert diff(spark_rows(run(few)), spark_rows(run(whole))) == ""
