@@ -54,6 +54,38 @@ def test_components_have_their_smallest_member(spark):
     assert set(labels) == set(near)
 
 
+def plain_longest_first(sizes, shards):
+    """What each shard holds when groups are dealt one by one, and where each went."""
+    loads, placed = [0] * shards, []
+    for size in sorted(sizes, reverse=True):
+        placed.append((size, loads.index(min(loads))))
+        loads[placed[-1][1]] += size
+    return loads, placed
+
+
+def test_equal_groups_are_scheduled_as_if_one_by_one():
+    draw = random.Random(10)
+    for _ in range(300):
+        shards = draw.randrange(1, 9)
+        counts = {draw.choice([1, 2, 3, 7, 50, 51, 400, 10_000]): draw.randrange(1, 200) for _ in range(draw.randrange(1, 6))}
+        taken = sharding.longest_first(list(counts.items()), shards)
+        _, placed = plain_longest_first([size for size, n in counts.items() for _ in range(n)], shards)
+        assert taken == [[placed.count((size, shard)) for shard in range(shards)] for size in counts]
+
+
+@pytest.mark.parametrize("large", [sharding.LARGE, 4])
+def test_shards_equal_plain_scheduling(spark, monkeypatch, large):
+    monkeypatch.setattr(sharding, "LARGE", large)
+    draw = random.Random(11)
+    rows = [(k, draw.randrange(150) if k % 3 else 0, draw.choice([1, 5, 5, 90] if k % 3 else [8, None])) for k in range(900)]
+    groups = collections.Counter()
+    for _, group, size in rows:
+        groups[group] += size or 0
+    df = spark.createDataFrame(rows, "id long, g long, size long")
+    got = sharding.shard_rows(df, F.col("g"), F.col("size"), F.col("id"), 5).groupBy("shard").agg(F.sum("size").alias("size"))
+    assert {r["shard"]: r["size"] for r in got.collect()} == dict(enumerate(plain_longest_first(groups.values(), 5)[0]))
+
+
 def test_shards_keep_groups_and_number_rows(spark):
     rows = [(k, f"g{k % 7}" if k % 3 else None, k % 11) for k in range(200)]
     df = spark.createDataFrame(rows, "id long, g string, size int")
