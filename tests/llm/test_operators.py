@@ -193,6 +193,11 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, block, chunk):
         assert (got[k]["n_links"], got[k]["component"]) == (len(links.get(k, ())), min(seen))
 
 
+def test_no_vectors_give_no_rows(spark):
+    none = spark.createDataFrame([], "id long, v array<float>, g int")
+    assert covertree.similar_vectors(none, "id", F.col("v"), F.col("g"), 0.9).count() == 0
+
+
 def test_byte_pairs_equal_the_tokenizers_library(texts):
     from tokenizers import Tokenizer
 
