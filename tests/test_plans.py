@@ -61,3 +61,7 @@ def test_top_n_names_come_from_a_semi_join_on_broadcast_keys(spark, small_dir):
     assert "LeftSemi" in plan and "TakeOrderedAndProject" in plan
     semi = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert all("BuildRight" in line for line in semi)
+
+
+def test_product_report_holds_no_line_twice(spark, small_dir):
+    assert "Expand" not in jobs.product_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
