@@ -65,3 +65,7 @@ def test_top_n_names_come_from_a_semi_join_on_broadcast_keys(spark, small_dir):
 
 def test_product_report_holds_no_line_twice(spark, small_dir):
     assert "Expand" not in jobs.product_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_customer_report_holds_no_line_twice(spark, small_dir):
+    assert "Expand" not in jobs.customer_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
