@@ -18,6 +18,16 @@ def test_spread_only_splits_coarse_scans(spark):
     assert spread(fine, slots=6) is fine
 
 
+def test_spread_takes_no_sorting(spark):
+    same = spark.range(0, 1200).coalesce(1).select(F.lit("x").alias("text"))
+    spread_out = spread(same, slots=6)
+    # Rows dealt round-robin are sorted first, to be dealt alike if a task runs again.
+    assert "RoundRobin" not in spread_out._jdf.queryExecution().executedPlan().toString()
+    shares = [r["count"] for r in spread_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert spread_out.columns == ["text"] and sum(shares) == 1200
+    assert len(shares) == 6 and max(shares) < 300
+
+
 def test_parquet_extracts_bind_by_position(spark, scratch):
     # Made-up extract whose header names differ from the declared ones.
     path = os.path.join(scratch, "loc.parquet")
