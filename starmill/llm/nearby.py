@@ -277,8 +277,8 @@ def _different_groups(members: DataFrame) -> DataFrame:
 
 def _joining_links(undecided: DataFrame, rows: DataFrame, id_column: str, text: Column, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between parts, by full sets: as few as join the members that a group's links join."""
-    texts = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"))
-    texts = possibly_among(texts, undecided).join(undecided.select("id").distinct(), "id", "left_semi")
+    # The few other texts that pass go with the join below.  A semi-join here would be moved ahead of the filter and shuffle all texts.
+    texts = possibly_among(rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text")), undecided)
     kind = texts.schema["id"].dataType.simpleString()
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,6 +143,26 @@ def test_groups_of_the_same_ids_are_compared_once(spark):
     assert sorted((r["group"], r["id"]) for r in kept.collect()) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (4, 7), (5, 8), (5, 9)]
 
 
+def test_texts_without_open_links_are_not_shuffled(spark, monkeypatch):
+    plans = {}
+
+    def planned(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(nearby, "written", planned)
+    rows = spark.createDataFrame([(k, "a b c d e f g h i j" + " k" * (k % 2)) for k in range(20)], "doc_id long, text string")
+    undecided = spark.createDataFrame([(1, 2, 2), (1, 4, 4), (2, 5, 5)], "group long, id long, part long")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = nearby._joining_links(undecided, rows, "doc_id", F.col("text"), 2, 80)
+        assert [{r["a"], r["b"]} for r in links.collect()] == [{2, 4}]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "hashpartitioning(_part" in plans["shingles"] and "hashpartitioning(id" not in plans["shingles"]
+
+
 def test_pairs_at_the_threshold_meet_in_nodes_that_stay_large(spark, monkeypatch):
     monkeypatch.setattr(nearby, "NODE_SETS", 0.5)
     draw, pairs = np.random.default_rng(8), 4000
