@@ -39,3 +39,17 @@ def test_keys_with_an_explicit_range_count(spark, scratch):
     rows = keyed.orderBy("k").collect()
     assert [r["k"] for r in rows] == list(range(1, 501))
     assert [(r["v"], r["id"]) for r in rows] == sorted((i % 3, i) for i in range(500))
+
+
+def test_keyed_rows_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(0, 1000, numPartitions=4).mapInArrow(count, "id long")
+    keyed = assign_surrogate_key(df, [F.col("id")], "k", stage_dir=os.path.join(scratch, "once"), partitions=3)
+    assert keyed.where("k = id + 1").count() == 1000
+    assert computed.value == 1000
