@@ -7,10 +7,11 @@ training files store them.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
+from operator import add
 from string import punctuation
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ REMEMBERED_WORDS = 1_000_000
 # Words tokenized in one call; few, as the results take much more memory than the ids.
 WORDS_AT_ONCE = 500
 # Python splits words at these control characters, a tokenizer doesn't.
-_CONTROLS = re.compile("[\x1c-\x1f]")
+_CONTROLS = "\x1c\x1d\x1e\x1f"
 _loaded: dict[str, WordTokenizer] = {}
 
 
@@ -63,7 +64,7 @@ class WordTokenizer:
         self.found: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [text.split(" ") if _CONTROLS.search(text) else text.split() for text in (t or "" for t in texts)]
+        split = [text.split(" ") if any(c in text for c in _CONTROLS) else text.split() for text in (t or "" for t in texts)]
         words = set().union(*split)
         if len(self.found) > REMEMBERED_WORDS:
             # Frequent words are in this batch as well, and stay.
@@ -73,24 +74,42 @@ class WordTokenizer:
             yield b"".join(map(self.found.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
+        given, others = list(words), []
+        together = " ".join(given)
+        if not _is_composed(together):
+            others = [word for word in given if not _is_composed(word)]
+            given = list(words.difference(others))
+            together = " ".join(given)
         # A word of letters with marks at its end is the word and the marks; its case may not matter.
-        marked, stems, marks = [], [], []
-        composed = _is_composed(" ".join(words))
-        for word in words:
-            if composed or _is_composed(word):
-                base = word.lower() if self.lowers else word
-                stem = base.rstrip(punctuation)
-                if stem != word and stem.isalpha():
-                    marked.append(word)
-                    stems.append(stem)
-                    marks.append(base[len(stem) :])
-        new = list(words.difference(marked).union(stems, marks).difference(self.found))
+        bases = together.lower().split(" ") if self.lowers else given
+        stems = [base.rstrip(punctuation) for base in bases]
+        letters = set(filter(str.isalpha, stems))
+        others += [word for word, stem in zip(given, stems) if stem not in letters]
+        marked = [word != stem and stem in letters for word, stem in zip(given, stems)]
+        marks = [base[len(stem) :] for base, stem in compress(zip(bases, stems), marked)]
+        self._tokenize(letters, self._encode_letters)
+        self._tokenize(set(marks).union(others), self._encode_each)
+        find = self.found.__getitem__
+        ids = map(add, map(find, compress(stems, marked)), map(find, marks))
+        self.found.update(zip(compress(given, marked), list(ids)))
+
+    def _tokenize(self, words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        new = list(words.difference(self.found))
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at : at + WORDS_AT_ONCE]
-            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.found[word] = packed(encoding.ids)
-        for word, stem, mark in zip(marked, stems, marks):
-            self.found[word] = self.found[stem] + self.found[mark]
+            self.found.update(zip(some, encode(some)))
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [packed(encoding.ids) for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, from one text that holds them all: a call costs more than a word."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, word_of = packed(encoding.ids), encoding.word_ids
+        ends = [k * ID_BYTES for k in range(1, len(word_of)) if word_of[k] != word_of[k - 1]] + [len(ids)]
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def pieces(rows: DataFrame, id_column: str, text: Column, path: str, end_id: int, capacity: int) -> DataFrame:

@@ -30,3 +30,23 @@ def test_forgotten_words_are_learnt_again(monkeypatch):
     tokenizer = tokens.WordTokenizer(path)
     for texts in (TEXTS, TEXTS[:1], ["Word! other, Words."], TEXTS):
         assert list(tokenizer.encode(texts)) == expected(path, texts)
+
+
+def test_words_of_letters_share_one_call():
+    """A call for each distinct word took longer than the words themselves."""
+    path = tokens.tokenizer_file("word_bpe_49k.json")
+    tokenizer = tokens.WordTokenizer(path)
+    library, alone = tokenizer.tokenizer, []
+
+    class Recorder:
+        encode = library.encode
+
+        def encode_batch_fast(self, words, **options):
+            alone.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    tokenizer.tokenizer = Recorder()
+    # Made up for the test.
+    texts = ["Straße, Élan and plain words; l'eau 12 words."]
+    assert list(tokenizer.encode(texts)) == expected(path, texts)
+    assert set(alone) - {""} == {",", ";", ".", "l'eau", "12"}
